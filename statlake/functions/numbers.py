@@ -45,14 +45,5 @@ def parse_iso_timestamp(text: Column) -> Column:
 
 
 def cast_text_number(text: Column, type_name: str = "double") -> Column:
-    """Number written as text (padded, exponent, NaN, inf); NULL when empty or bad."""
-    t = F.trim(text)
-    lowered = F.lower(t)
-    special = (
-        F.when(lowered.isin("nan", "+nan", "-nan"), F.lit(float("nan")))
-        .when(lowered.isin("inf", "+inf", "infinity", "+infinity"), F.lit(float("inf")))
-        .when(lowered.isin("-inf", "-infinity"), F.lit(float("-inf")))
-    )
-    if type_name == "double":
-        return F.when(t == "", F.lit(None).cast("double")).otherwise(F.coalesce(special, try_cast(t, "double")))
-    return F.when(t == "", F.lit(None).cast(type_name)).otherwise(try_cast(t, type_name))
+    """Number written as text: padded, exponent, ``NaN`` and ``inf`` accepted; ``''`` and bad text NULL."""
+    return try_cast(F.trim(text), type_name)

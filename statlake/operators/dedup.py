@@ -89,24 +89,39 @@ def resolve_two_keys(df: DataFrame, order: str, key_a: str, key_b: str) -> DataF
     return reduce(DataFrame.unionByName, accepted)
 
 
-def assign_dense_ids(df: DataFrame, order: Sequence[str], id_col: str = "id", partitions: int | None = None) -> DataFrame:
-    """Number rows 1, 2, 3 ... in ``order`` with no gaps, without a global window.
-
-    Rows are range-partitioned and sorted on ``order``; the sorted copy is
-    materialised so that its partitioning is fixed, then each row's id is its
-    partition's offset (a running total over per-partition counts, one row
-    per partition, broadcast) plus its position within the partition.
+def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column], id_col: str = "rank",
+                         partitions: int | None = None) -> DataFrame:
+    """Number rows 1, 2, 3 ... within each group in ``order``, with no gaps and no hot task.
+
+    A window partitioned by the group would sort a whole group in one task, and
+    one group may hold a third of all rows.  Instead rows are range-partitioned
+    on (group, order) and sorted; the sorted copy is materialised so that its
+    partitioning is fixed.  Each (partition, group) run gets its starting offset
+    from a running total over the per-(partition, group) counts, a table with at
+    most one row per partition and group, and each row its position in the run.
+    Order columns may be expressions (``F.desc_nulls_last(...)``) and must make
+    the order total, so the numbering is deterministic.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
+    keys = [F.col(g) for g in groups] + [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn("_mid", F.monotonically_increasing_id())
     ranged = cut_lineage(ranged)
     part = F.shiftright("_mid", 33)
-    counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_part", "_offset")
-    within = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    numbered = ranged.join(F.broadcast(offsets), part == F.col("_part"))
-    return numbered.withColumn(id_col, (F.col("_offset") + within + 1).cast("bigint")).drop("_mid", "_part", "_offset")
+    runs = ranged.groupBy(part.alias("_part"), *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_start"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1) if groups \
+        else Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    runs = runs.select(*[F.col(c).alias(f"_r_{c}") for c in runs.columns])
+    cond = F.col("_part") == F.col("_r__part")
+    for g in groups:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_r_{g}"))
+    numbered = ranged.withColumn("_part", part).join(runs, cond).withColumnsRenamed(
+        {"_r__offset": "_offset", "_r__start": "_start"}).drop(*[f"_r_{c}" for c in ["_part", *groups]])
+    rank = F.col("_offset") + (F.col("_mid") - F.col("_start")) + 1
+    return numbered.withColumn(id_col, rank.cast("bigint")).drop("_mid", "_part", "_offset", "_start")
+
+
+def assign_dense_ids(df: DataFrame, order: Sequence[str], id_col: str = "id", partitions: int | None = None) -> DataFrame:
+    """Number rows 1, 2, 3 ... in ``order`` with no gaps, without a global window."""
+    return number_within_groups(df, [], order, id_col, partitions)

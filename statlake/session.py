@@ -7,12 +7,14 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps (zoneless columns hold UTC
-# wall time) and adaptive execution for skewed keys and small partitions.
+# wall time), adaptive execution for skewed keys and small partitions, and
+# last-wins maps for repeated CSV header names.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 
