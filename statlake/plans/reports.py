@@ -213,13 +213,11 @@ def position_averages(players: DataFrame, batting: DataFrame, pitching: DataFram
     pos = players.select(F.col("id_espn").alias("player_id"), "primary_position")
     bat = _period(batting, stat_period).select("player_id", finite(F.col("HR")).alias("hr"), finite(F.col("AVG")).alias("avg"))
     pit = _period(pitching, stat_period).select("player_id", finite(F.col("K")).alias("k"), finite(F.col("ERA")).alias("era"))
-    counts = pos.groupBy("primary_position").agg(F.count(F.lit(1)).alias("players"))
-    b = pos.join(bat, "player_id").groupBy("primary_position").agg(F.avg("hr").alias("avg_hr"), F.avg("avg").alias("avg_avg"))
-    p = pos.join(pit, "player_id").groupBy("primary_position").agg(F.avg("k").alias("avg_k"), F.avg("era").alias("avg_era"))
-    nsafe = "primary_position"
-    out = counts.join(b, counts[nsafe].eqNullSafe(b[nsafe]), "left").drop(b[nsafe])
-    out = out.join(p, out[nsafe].eqNullSafe(p[nsafe]), "left").drop(p[nsafe])
-    return out.select("primary_position", "players", "avg_hr", "avg_avg", "avg_k", "avg_era")
+    rows = pos.join(bat, "player_id", "left").join(pit, "player_id", "left")
+    return rows.groupBy("primary_position").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.avg("hr").alias("avg_hr"), F.avg("avg").alias("avg_avg"),
+        F.avg("k").alias("avg_k"), F.avg("era").alias("avg_era"))
 
 
 QUANTILES = [0.25, 0.5, 0.75, 0.9]
