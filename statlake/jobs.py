@@ -9,6 +9,7 @@ folder unless told where.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,12 @@ from .plans import quality as Q
 from .plans import reports as R
 from .plans import vocab
 from .plans.model import Feeds, LoadTables
-from .session import configure, work_folder
+from .session import configure, run_concurrently, work_folder
 from .sources.feeds import read_feed
 from .spec import TABLES
 
+LOG = logging.getLogger("statlake")
+
 DEFAULT_BUCKET = "statlake-exports"
 DEFAULT_ENDPOINT = "file://local-store"
 
@@ -100,15 +103,15 @@ def build_position_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- player records
 
 def classify_player_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.classify_player_types(_feed(spark, data_dir, "player_feed"))
+    return P.classify_player_types(_tables(spark, data_dir).records)
 
 
 def resolve_two_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.resolve_two_key_conflicts(_feed(spark, data_dir, "player_feed"))
+    return P.resolve_two_key_conflicts(_tables(spark, data_dir).records)
 
 
 def check_constraints(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
-    violations = P.check_constraints(_feed(spark, data_dir, "player_feed"))
+    violations = P.check_constraints(_tables(spark, data_dir).records)
     if fail_fast:
         P.raise_on_violations(violations, "player records")
     return violations
@@ -116,7 +119,7 @@ def check_constraints(spark: SparkSession, data_dir: str, fail_fast: bool = Fals
 
 def feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return P.feed_conflicts(t.feeds.player_feed, t.players)
+    return P.feed_conflicts(t.records, t.players)
 
 
 def canonicalize_player_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,25 +324,33 @@ def load_local(spark: SparkSession, data_dir: str, season_id: int = vocab.DEFAUL
                target_root: str | None = None) -> DataFrame:
     """Full refresh: check feeds and schemas, build and write all fourteen tables as one run.
 
-    Tables are written with ``created_at``/``updated_at`` stamped with one run
-    time to a fresh run folder; the run is published by its pointer only after
-    every table was written.  Returns offered and kept rows per table.
+    Unknown feed keys are reported as warnings and a loader column missing from
+    its table stops the load before anything is written.  Tables are written
+    with ``created_at``/``updated_at`` stamped with one run time into a fresh
+    run folder, as concurrent jobs; the run is published by its pointer only
+    after every table was written.  Returns offered and kept rows per table.
     """
     t = _tables(spark, data_dir, season_id)
+    drift = L.detect_key_drift(t.feeds.league_feed, t.feeds.schedule_feed, t.feeds.roster_feed).collect()
+    for row in drift:
+        LOG.warning("unknown keys in %s at %s level: %s", row["file_name"], row["level"], row["unknown_keys"])
     Q.raise_on_fatal_schema(Q.check_schema(t))
-    L.detect_key_drift(t.feeds.league_feed, t.feeds.schedule_feed, t.feeds.roster_feed)
     root = (target_root or work_folder(spark, "load")).rstrip("/")
     run_id = W.new_run_id()
     run_ts = datetime.now(timezone.utc).replace(tzinfo=None)
     offered = t.offered()
-    rows = []
-    for name in vocab.LOAD_TABLES:
-        stamped = W.stamp_audit_columns(t.table(name), TABLES[name], run_ts)
-        location = f"{root}/{run_id}/{name}"
-        stamped.write.mode("errorifexists").parquet(location)
-        kept = spark.read.parquet(location).count()
-        rows.append((name, offered[name].count(), kept))
+
+    def write(name: str):
+        def task():
+            location = f"{root}/{run_id}/{name}"
+            W.stamp_audit_columns(t.table(name), TABLES[name], run_ts).write.mode("errorifexists").parquet(location)
+            return spark.read.parquet(location).count()
+        return task
+
+    kept = run_concurrently([write(n) for n in vocab.LOAD_TABLES])
+    counts = run_concurrently([offered[n].count for n in vocab.LOAD_TABLES])
     W.write_pointer(spark, root, run_id)
+    rows = [(n, o, k) for n, o, k in zip(vocab.LOAD_TABLES, counts, kept)]
     return spark.createDataFrame(rows, "table_name string, offered_rows bigint, kept_rows bigint")
 
 
@@ -380,15 +391,19 @@ def read_published_table(spark: SparkSession, data_dir: str, tables: list[str] |
     base = base or work_folder(spark, "read-back")
     t = _tables(spark, data_dir)
     _, manifest = _publish(spark, t, base, bucket, DEFAULT_ENDPOINT, "")
-    rows = []
-    for name in tables or vocab.LOAD_TABLES:
-        published = W.read_published_table(spark, manifest, name, f"{base}/store/{bucket}")
-        expected = W.export_frame(t.table(name), TABLES[name])
-        cols = expected.columns
-        published = published.select(*[F.col(f"`{c}`") for c in cols])
-        count = published.count()
-        matches = published.exceptAll(expected).isEmpty() and expected.exceptAll(published).isEmpty()
-        rows.append((name, count, matches))
+    manifest = manifest.cache()
+    names = tables or vocab.LOAD_TABLES
+
+    def check(name: str):
+        def task():
+            published = W.read_published_table(spark, manifest, name, f"{base}/store/{bucket}")
+            expected = W.export_frame(t.table(name), TABLES[name])
+            published = published.select(*[F.col(f"`{c}`") for c in expected.columns])
+            same = published.exceptAll(expected).isEmpty() and expected.exceptAll(published).isEmpty()
+            return name, published.count(), same
+        return task
+
+    rows = run_concurrently([check(n) for n in names])
     return spark.createDataFrame(rows, "table_name string, row_count bigint, matches boolean")
 
 

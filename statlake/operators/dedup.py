@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,7 +47,7 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column])
     return _pick(df, keys, order, last=True)
 
 
-def resolve_two_keys(df: DataFrame, order: str, key_a: str, key_b: str) -> DataFrame:
+def resolve_two_keys(df: DataFrame, order: str, key_a: str, key_b: str, checkpoint_every: int = 4) -> DataFrame:
     """Rows accepted under two unique keys, the second nullable, by arrival order.
 
     The result equals the sequential rule: visit rows by ``order`` and accept
@@ -55,38 +56,51 @@ def resolve_two_keys(df: DataFrame, order: str, key_a: str, key_b: str) -> DataF
     not candidates.
 
     Identical key pairs collapse to their first arrival first (only it can be
-    accepted).  Each round then accepts every row that is the earliest
-    remaining row on each of its keys, and removes the rows those collide
-    with; any row so removed collides with an earlier accepted one.  Rounds
-    repeat until nothing remains, so chains of any length resolve, and each
-    round's remainder is checkpointed to keep lineage short.
+    accepted), map-side, so a hot key costs nothing extra.  A pair that shares
+    neither key with another pair is accepted at once.  The contested rest is
+    resolved in rounds over one state frame: each round accepts every pending
+    row that is the earliest pending row on each of its keys and rejects the
+    pending rows that share a key with one of those; a row so rejected
+    collides with an earlier accepted one, exactly as in the sequential rule.
+    Rounds repeat until nothing is pending, so chains of any length resolve.
+    The state is persisted each round and checkpointed every
+    ``checkpoint_every`` rounds, which bounds the lineage a lost executor replays.
 
     Returns ``(order, key_a, key_b)`` of the accepted rows.
     """
-    pairs = (
-        df.where(F.col(key_a).isNotNull())
-        .groupBy(key_a, key_b)
-        .agg(F.min(order).alias(order))
-    )
-    remaining = cut_lineage(pairs)
-    accepted: list[DataFrame] = []
-    while True:
-        first_a = remaining.groupBy(key_a).agg(F.min(order).alias("_first_a"))
-        first_b = remaining.where(F.col(key_b).isNotNull()).groupBy(key_b).agg(F.min(order).alias("_first_b"))
-        ready = (
-            remaining.join(first_a, key_a)
-            .join(first_b, key_b, "left")
-            .where((F.col(order) == F.col("_first_a")) & (F.col(key_b).isNull() | (F.col(order) == F.col("_first_b"))))
-            .select(order, key_a, key_b)
-        )
-        ready = cut_lineage(ready)
-        accepted.append(ready)
-        rest = remaining.join(ready.select(key_a), key_a, "left_anti")
-        rest = rest.join(ready.where(F.col(key_b).isNotNull()).select(key_b), key_b, "left_anti")
-        remaining = cut_lineage(rest.select(order, key_a, key_b))
-        if remaining.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, accepted)
+    pairs = df.where(F.col(key_a).isNotNull()).groupBy(key_a, key_b).agg(F.min(order).alias(order))
+    size_a = pairs.groupBy(key_a).agg(F.count(F.lit(1)).alias("_na"))
+    size_b = pairs.where(F.col(key_b).isNotNull()).groupBy(key_b).agg(F.count(F.lit(1)).alias("_nb"))
+    tagged = pairs.join(size_a, key_a).join(size_b, key_b, "left").select(
+        order, key_a, key_b, ((F.col("_na") > 1) | (F.coalesce(F.col("_nb"), F.lit(0)) > 1)).alias("_contested"))
+    tagged = cut_lineage(tagged)
+    settled = tagged.where(~F.col("_contested")).select(order, key_a, key_b)
+    state = tagged.where(F.col("_contested")).select(order, key_a, key_b, F.lit("pending").alias("_status"))
+    state = state.persist(StorageLevel.MEMORY_AND_DISK)
+    pending = state.where(F.col("_status") == "pending").count()
+    rounds = 0
+    while pending:
+        rounds += 1
+        open_rows = state.where(F.col("_status") == "pending")
+        first_a = open_rows.groupBy(key_a).agg(F.min(order).alias("_fa"))
+        first_b = open_rows.where(F.col(key_b).isNotNull()).groupBy(key_b).agg(F.min(order).alias("_fb"))
+        marked = state.join(first_a, key_a, "left").join(first_b, key_b, "left").withColumn(
+            "_ready", (F.col("_status") == "pending") & (F.col(order) == F.col("_fa"))
+            & (F.col(key_b).isNull() | (F.col(order) == F.col("_fb"))))
+        hit_a = marked.where("_ready").select(key_a, F.lit(True).alias("_hit_a"))
+        hit_b = marked.where(F.col("_ready") & F.col(key_b).isNotNull()).select(key_b, F.lit(True).alias("_hit_b"))
+        status = (F.when(F.col("_ready"), F.lit("accepted"))
+                  .when((F.col("_status") == "pending") & (F.col("_hit_a").isNotNull() | F.col("_hit_b").isNotNull()),
+                        F.lit("rejected"))
+                  .otherwise(F.col("_status")))
+        nxt = marked.join(hit_a, key_a, "left").join(hit_b, key_b, "left").select(order, key_a, key_b, status.alias("_status"))
+        nxt = nxt.where(F.col("_status") != "rejected")
+        nxt = cut_lineage(nxt) if rounds % checkpoint_every == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        pending = nxt.where(F.col("_status") == "pending").count()
+        state.unpersist()
+        state = nxt
+    accepted = state.where(F.col("_status") == "accepted").select(order, key_a, key_b)
+    return settled.unionByName(accepted)
 
 
 def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column], id_col: str = "rank",

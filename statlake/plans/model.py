@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import configure, cut_lineage
-from ..sources.feeds import read_feed
+from ..sources.feeds import read_feed, spread
 from . import league as L
 from . import players as P
 from . import summary as S
@@ -54,30 +54,35 @@ class LoadTables:
             self._cache[name] = build()
         return self._cache[name]
 
+    @property
+    def records(self) -> DataFrame:
+        """The player feed parsed once (see :func:`parse_player_feed`), materialised."""
+        return self._get("records", lambda: cut_lineage(P.parse_player_feed(spread(self.feeds.player_feed, "record_id"))))
+
     @property
     def players(self) -> DataFrame:
-        return self._get("players", lambda: cut_lineage(P.build_players(self.feeds.player_feed)))
+        return self._get("players", lambda: cut_lineage(P.build_players(self.records)))
 
     @property
     def batting(self) -> DataFrame:
-        return self._get("player_stats_batting", lambda: P.build_stats(self.feeds.player_feed, "batting", self.players, self.season_id))
+        return self._get("player_stats_batting", lambda: P.build_stats(self.records, "batting", self.players, self.season_id))
 
     @property
     def pitching(self) -> DataFrame:
-        return self._get("player_stats_pitching", lambda: P.build_stats(self.feeds.player_feed, "pitching", self.players, self.season_id))
+        return self._get("player_stats_pitching", lambda: P.build_stats(self.records, "pitching", self.players, self.season_id))
 
     @property
     def projections(self) -> DataFrame:
-        return self._get("player_projections", lambda: P.build_projections(self.feeds.player_feed, self.players, self.season_id))
+        return self._get("player_projections", lambda: P.build_projections(self.records, self.players, self.season_id))
 
     @property
     def valuations(self) -> DataFrame:
-        return self._get("player_valuations", lambda: cut_lineage(P.build_valuations(self.feeds.player_feed, self.players, self.season_id)))
+        return self._get("player_valuations", lambda: cut_lineage(P.build_valuations(self.records, self.players, self.season_id)))
 
     @property
     def valuation_details(self) -> DataFrame:
         return self._get("player_valuation_details", lambda: P.build_valuation_details(
-            self.feeds.player_feed, self.valuations, self.players, self.season_id))
+            self.records, self.valuations, self.players, self.season_id))
 
     @property
     def leagues(self) -> DataFrame:
@@ -131,15 +136,16 @@ class LoadTables:
         """Candidate rows each table is offered, repeated keys included (before dedup and filters)."""
         f = self.feeds
         players = self.players.select(F.col("id_espn").alias("player_id"))
-        periods = P.period_rows(f.player_feed, self.season_id).join(players, "player_id", "left_semi")
-        vals = P.valuation_candidates(f.player_feed, self.season_id).join(players, "player_id", "left_semi")
-        details = vals.select(F.explode(F.from_json(F.get_json_object("entry_text", "$.z_scores"), "map<string,string>")))
+        recs = self.records
+        periods = P.period_rows(recs, self.season_id).join(players, "player_id", "left_semi")
+        vals = P.valuation_candidates(recs, self.season_id).join(players, "player_id", "left_semi")
+        details = P.valuation_detail_candidates(recs, self.season_id).join(players, "player_id", "left_semi")
         slots = L.slot_candidates(f.roster_feed)
         return {
-            "players": P.player_candidates(f.player_feed),
+            "players": P.player_candidates(recs),
             "player_stats_batting": periods.where(F.col("player_type") == "batter"),
             "player_stats_pitching": periods.where(F.col("player_type") != "batter"),
-            "player_projections": P.projection_candidates(f.player_feed, self.season_id).join(players, "player_id", "left_semi"),
+            "player_projections": P.projection_candidates(recs, self.season_id).join(players, "player_id", "left_semi"),
             "player_valuations": vals,
             "player_valuation_details": details,
             "leagues": L.league_docs(f.league_feed),

@@ -1,10 +1,15 @@
 """Player feed model: players, stats, projections, valuations and their checks.
 
 Input is the player feed: one row per player record with the player object as
-JSON text in ``doc`` and its arrival sequence in ``record_id``.  Every table
-is declared as DataFrame operations on that feed; deduplication always runs
-before any join so the hot players (one may hold a tenth of all records)
-are collapsed map-side first.
+JSON text in ``doc`` and its arrival sequence in ``record_id``.
+
+Each record is parsed once by :func:`parse_player_feed` into a narrow record
+row: the typed player columns, constraint violations, the batter/pitcher
+label, and the raw text of every non-empty stats period, projection payload
+and valuation entry.  Every table derives from those rows (callers may
+materialise them once and share them), and deduplication always runs before
+any join, so hot players (one may hold a tenth of all records) collapse
+map-side first.  Functions accept either the raw feed or parsed records.
 """
 
 from __future__ import annotations
@@ -13,8 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cast import try_cast
-
-from ..functions.json import get, has_key, json_map, truthy_json, typed_fields
+from ..functions.json import get, json_map, truthy_json, typed_fields
 from ..functions.numbers import rounded_int
 from ..operators.dedup import assign_dense_ids, keep_first, keep_last, resolve_two_keys
 from . import vocab
@@ -44,31 +48,17 @@ PLAYER_COLUMNS = [
     "debut_year", "injury_status", "status", "injured", "active", "jersey",
 ]
 
-
-def player_records(feed: DataFrame) -> DataFrame:
-    """Parse each feed record once: top-level object map ``m`` and typed scalars ``p``.
-
-    Records whose doc is not a JSON object drop out here.
-    """
-    return (
-        feed.select("record_id", "feed", "file_name", "file_pos", "pulled_at",
-                    json_map("doc").alias("m"), typed_fields("doc", PLAYER_SCALARS).alias("p"))
-        .where(F.col("m").isNotNull())
-    )
-
-
-def _jersey_text(m: Column) -> Column:
-    return get(m, "jersey")
+VALUATION_ENTRY = "struct<primary_position:string,tier:string,total_z:double,total_dollars:double>"
 
 
 def jersey_value(m: Column, p: Column) -> Column:
     """Integer jersey: a JSON integer or a digit string; ``''`` and others give NULL."""
-    text = _jersey_text(m)
+    text = get(m, "jersey")
     return F.coalesce(p["jersey"], F.when(text.rlike(r"^[0-9]+$"), try_cast(text, "int")))
 
 
 def jersey_ok(m: Column, p: Column) -> Column:
-    text = _jersey_text(m)
+    text = get(m, "jersey")
     return text.isNull() | p["jersey"].isNotNull() | text.rlike(r"^[0-9]*$")
 
 
@@ -84,14 +74,109 @@ def violation_codes(m: Column, p: Column) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
 
 
+def _player_row(m: Column, p: Column) -> Column:
+    return F.struct(
+        p["id_espn"].alias("id_espn"), p["name"].alias("name"), p["id_fangraphs"].alias("id_fangraphs"),
+        p["id_xmlbam"].alias("id_xmlbam"), p["first_name"].alias("first_name"), p["last_name"].alias("last_name"),
+        p["name_ascii"].alias("name_ascii"), p["slug"].alias("slug"),
+        p["fangraphs_api_route"].alias("fangraphs_api_route"), p["headshot"].alias("headshot"),
+        p["primary_position"].alias("primary_position"), get(m, "eligible_slots").alias("eligible_slots"),
+        p["pro_team"].alias("pro_team"), F.round(p["weight"], 1).alias("weight"),
+        p["display_weight"].alias("display_weight"), p["height"].alias("height"),
+        p["display_height"].alias("display_height"), p["bats"].alias("bats"), p["throws"].alias("throws"),
+        try_cast(p["date_of_birth"], "date").alias("date_of_birth"), get(m, "birth_place").alias("birth_place"),
+        p["debut_year"].alias("debut_year"), p["injury_status"].alias("injury_status"),
+        p["status"].alias("status"), p["injured"].alias("injured"), p["active"].alias("active"),
+        jersey_value(m, p).alias("jersey"),
+    )
+
+
+def _evidence(period: Column) -> Column:
+    keys = F.map_keys(period)
+    batter = F.array(*[F.lit(k) for k in vocab.BATTER_KEYS])
+    pitcher = F.array(*[F.lit(k) for k in vocab.PITCHER_KEYS])
+    return F.when(F.size(period) > 0,
+                  F.when(F.arrays_overlap(keys, batter), F.lit("batter"))
+                  .when(F.arrays_overlap(keys, pitcher), F.lit("pitcher")))
+
+
+def parse_player_feed(feed: DataFrame) -> DataFrame:
+    """One narrow row per feed record: everything the player tables need, parsed once.
+
+    The document is parsed level by level (top level, ``stats``, each
+    source, each period); each level is its own projection, so no JSON text
+    is parsed twice.
+    """
+    top = feed.select("record_id", "feed", "file_name", "pulled_at",
+                      json_map("doc").alias("m"), typed_fields("doc", PLAYER_SCALARS).alias("p"))
+    m, p = F.col("m"), F.col("p")
+    level1 = top.select(
+        "record_id", "feed", "file_name", "pulled_at",
+        m.isNotNull().alias("is_object"),
+        F.when(m.isNull(), F.array(F.lit("id_espn:required"), F.lit("name:required"))).otherwise(violation_codes(m, p)).alias("violations"),
+        _player_row(m, p).alias("player"),
+        F.lower(p["player_type"]).alias("marker"),
+        json_map(get(m, "stats")).alias("stats"),
+        json_map(get(m, "valuations")).alias("vals"),
+    )
+    stats = F.col("stats")
+    level2 = level1.select(
+        "record_id", "feed", "file_name", "pulled_at", "is_object", "violations", "player", "marker", "vals",
+        json_map(get(stats, "espn")).alias("espn"), json_map(get(stats, "fangraphs")).alias("fangraphs"),
+        json_map(get(stats, "savant")).alias("savant"),
+        F.try_parse_json(get(stats, "fangraphs")).alias("fangraphs_v"), F.try_parse_json(get(stats, "savant")).alias("savant_v"),
+    )
+    probes = [("espn", k, label) for k, label in vocab.ESPN_PERIODS] + \
+             [("fangraphs", k, label) for k, label in vocab.FANGRAPHS_PERIODS] + \
+             [("savant", k, label) for k, label in vocab.SAVANT_PERIODS]
+    texts = [get(F.col(src), key).alias(f"_t{i}") for i, (src, key, _) in enumerate(probes)]
+    projections = []
+    for i, (key, label) in enumerate(vocab.FANGRAPHS_PERIODS):
+        projections.append(F.struct(F.lit(i).alias("slot"), F.lit("fangraphs").alias("projection_source"),
+                                    F.lit(label).alias("projection_period"),
+                                    F.to_json(F.try_variant_get(F.col("fangraphs_v"), f"$.{key}", "variant")).alias("projections")))
+    for j, key in enumerate(vocab.SAVANT_BLOBS):
+        projections.append(F.struct(F.lit(len(vocab.FANGRAPHS_PERIODS) + j).alias("slot"), F.lit("savant").alias("projection_source"),
+                                    F.lit(key).alias("projection_period"),
+                                    F.to_json(F.try_variant_get(F.col("savant_v"), f"$.{key}", "variant")).alias("projections")))
+    entries = F.transform(F.map_entries(F.col("vals")), lambda e, i: F.struct(
+        i.alias("entry_pos"), e["key"].alias("valuation_type"), e["value"].alias("entry_text")))
+    level3 = level2.select(
+        "record_id", "feed", "file_name", "pulled_at", "is_object", "violations", "player", "marker", *texts,
+        F.filter(F.array(*projections), lambda x: truthy_json(x["projections"])).alias("projections"),
+        entries.alias("_entries"),
+    )
+    maps = [json_map(F.col(f"_t{i}")).alias(f"_m{i}") for i in range(len(probes))]
+    level4 = level3.select("*", *maps, F.filter("_entries", lambda e: F.coalesce(
+        F.size(json_map(e["entry_text"])) > 0, F.lit(False))).alias("valuations"))
+    marker = F.col("marker")
+    label = (F.when(marker.isin("batter", "hitter"), F.lit("batter")).when(marker == "pitcher", F.lit("pitcher"))
+             .otherwise(F.coalesce(*[_evidence(F.col(f"_m{i}")) for i in range(len(probes))], F.lit("pitcher"))))
+    tabular = [i for i, (src, _, _) in enumerate(probes) if src != "fangraphs"]
+    periods = F.filter(F.array(*[F.struct(F.lit(probes[i][2]).alias("stat_period"), F.col(f"_t{i}").alias("period_text"),
+                                          F.coalesce(F.size(F.col(f"_m{i}")) > 0, F.lit(False)).alias("_nonempty"))
+                                 for i in tabular]), lambda x: x["_nonempty"])
+    return level4.select(
+        "record_id", "feed", "file_name", "pulled_at", "is_object", "violations", "player",
+        F.when(F.col("player.id_espn").isNotNull(), label).alias("player_type"),
+        F.transform(periods, lambda x: F.struct(x["stat_period"].alias("stat_period"), x["period_text"].alias("period_text"))).alias("periods"),
+        "projections", "valuations",
+    )
+
+
+def records(df: DataFrame) -> DataFrame:
+    """Parsed player records from either the raw feed or already parsed records."""
+    return parse_player_feed(df) if "doc" in df.columns else df
+
+
+# ---------------------------------------------------------------- players
+
 def check_constraints(feed: DataFrame) -> DataFrame:
-    """Player records that break a declared constraint, with their violation codes.
+    """Player records that break a declared constraint, with their sorted violation codes.
 
     A doc that is not a JSON object lacks both required fields.
     """
-    parsed = feed.select("record_id", json_map("doc").alias("m"), typed_fields("doc", PLAYER_SCALARS).alias("p"))
-    codes = F.when(F.col("m").isNull(), F.array(F.lit("id_espn:required"), F.lit("name:required"))).otherwise(violation_codes(F.col("m"), F.col("p")))
-    return parsed.select("record_id", codes.alias("violations")).where(F.size("violations") > 0)
+    return records(feed).select("record_id", "violations").where(F.size("violations") > 0)
 
 
 def raise_on_violations(violations: DataFrame, what: str = "records") -> None:
@@ -103,112 +188,44 @@ def raise_on_violations(violations: DataFrame, what: str = "records") -> None:
 
 def player_candidates(feed: DataFrame) -> DataFrame:
     """Records eligible for the players table: JSON objects with no constraint violation."""
-    recs = player_records(feed)
-    return recs.where(F.size(violation_codes(F.col("m"), F.col("p"))) == 0)
-
-
-def _player_row(m: Column, p: Column) -> list[Column]:
-    return [
-        p["id_espn"].alias("id_espn"), p["name"].alias("name"), p["id_fangraphs"].alias("id_fangraphs"),
-        p["id_xmlbam"].alias("id_xmlbam"), p["first_name"].alias("first_name"), p["last_name"].alias("last_name"),
-        p["name_ascii"].alias("name_ascii"), p["slug"].alias("slug"),
-        p["fangraphs_api_route"].alias("fangraphs_api_route"), p["headshot"].alias("headshot"),
-        p["primary_position"].alias("primary_position"), get(m, "eligible_slots").alias("eligible_slots"),
-        p["pro_team"].alias("pro_team"), F.round(p["weight"], 1).alias("weight"),
-        p["display_weight"].alias("display_weight"), p["height"].alias("height"),
-        p["display_height"].alias("display_height"), p["bats"].alias("bats"), p["throws"].alias("throws"),
-        try_cast(p["date_of_birth"], "date").alias("date_of_birth"), get(m, "birth_place").alias("birth_place"),
-        p["debut_year"].alias("debut_year"), p["injury_status"].alias("injury_status"),
-        p["status"].alias("status"), p["injured"].alias("injured"), p["active"].alias("active"),
-        jersey_value(m, p).alias("jersey"),
-    ]
+    return records(feed).where(F.col("is_object") & (F.size("violations") == 0))
 
 
 def resolve_two_key_conflicts(feed: DataFrame) -> DataFrame:
     """Records accepted under the two unique keys id_espn and nullable id_xmlbam."""
-    recs = player_records(feed).select("record_id", F.col("p.id_espn").alias("id_espn"), F.col("p.id_xmlbam").alias("id_xmlbam"))
+    recs = records(feed).select("record_id", F.col("player.id_espn").alias("id_espn"), F.col("player.id_xmlbam").alias("id_xmlbam"))
     return resolve_two_keys(recs, "record_id", "id_espn", "id_xmlbam")
 
 
 def build_players(feed: DataFrame, with_record_id: bool = False) -> DataFrame:
     """The players table: first arrival wins on id_espn and on non-null id_xmlbam."""
     cands = player_candidates(feed)
-    keys = cands.select("record_id", F.col("p.id_espn").alias("id_espn"), F.col("p.id_xmlbam").alias("id_xmlbam"))
+    keys = cands.select("record_id", F.col("player.id_espn").alias("id_espn"), F.col("player.id_xmlbam").alias("id_xmlbam"))
     accepted = resolve_two_keys(keys, "record_id", "id_espn", "id_xmlbam").select("record_id")
     kept = cands.join(accepted, "record_id", "left_semi")
-    cols = _player_row(F.col("m"), F.col("p"))
-    if with_record_id:
-        cols = cols + [F.col("record_id")]
-    return kept.select(*cols)
-
-
-# ---------------------------------------------------------------- classification
-
-def _source_periods(stats: Column) -> list[Column]:
-    """The stats periods probed for evidence, in probing order, as parsed maps."""
-    espn = json_map(get(stats, "espn"))
-    fangraphs = json_map(get(stats, "fangraphs"))
-    savant = json_map(get(stats, "savant"))
-    out = [json_map(get(espn, k)) for k, _ in vocab.ESPN_PERIODS]
-    out += [json_map(get(fangraphs, k)) for k, _ in vocab.FANGRAPHS_PERIODS]
-    out += [json_map(get(savant, k)) for k, _ in vocab.SAVANT_PERIODS]
-    return out
-
-
-def player_type(m: Column, p: Column) -> Column:
-    """``batter`` or ``pitcher`` from the explicit marker, else the first period with evidence."""
-    marker = F.lower(p["player_type"])
-    batter = F.array(*[F.lit(k) for k in vocab.BATTER_KEYS])
-    pitcher = F.array(*[F.lit(k) for k in vocab.PITCHER_KEYS])
-    stats = json_map(get(m, "stats"))
-    evidence = []
-    for period in _source_periods(stats):
-        keys = F.map_keys(period)
-        evidence.append(
-            F.when(F.size(period) > 0,
-                   F.when(F.arrays_overlap(keys, batter), F.lit("batter"))
-                   .when(F.arrays_overlap(keys, pitcher), F.lit("pitcher")))
-        )
-    return (
-        F.when(marker.isin("batter", "hitter"), F.lit("batter"))
-        .when(marker == "pitcher", F.lit("pitcher"))
-        .otherwise(F.coalesce(*evidence, F.lit("pitcher")))
-    )
+    cols = [F.col(f"player.{c}").alias(c) for c in PLAYER_COLUMNS]
+    return kept.select(*cols, *([F.col("record_id")] if with_record_id else []))
 
 
 def classify_player_types(feed: DataFrame) -> DataFrame:
-    recs = player_records(feed).where(F.col("p.id_espn").isNotNull())
-    return recs.select("record_id", F.col("p.id_espn").alias("id_espn"), player_type(F.col("m"), F.col("p")).alias("player_type"))
+    """Batter or pitcher label of every record with an integer id_espn."""
+    recs = records(feed).where(F.col("player.id_espn").isNotNull())
+    return recs.select("record_id", F.col("player.id_espn").alias("id_espn"), "player_type")
 
 
-# ---------------------------------------------------------------- per-record children
+def _kept_ids(players: DataFrame) -> DataFrame:
+    return players.select(F.col("id_espn").alias("player_id"))
 
-def _loaded_records(feed: DataFrame) -> DataFrame:
-    """Records with an integer id_espn, classified, with their stats object parsed."""
-    recs = player_records(feed).where(F.col("p.id_espn").isNotNull())
-    return recs.select(
-        "record_id", "pulled_at", "feed",
-        F.col("p.id_espn").alias("player_id"),
-        player_type(F.col("m"), F.col("p")).alias("player_type"),
-        json_map(get(F.col("m"), "stats")).alias("stats"),
-        get(F.col("m"), "valuations").alias("valuations_text"),
-    )
 
+def _loaded(feed: DataFrame) -> DataFrame:
+    return records(feed).where(F.col("player.id_espn").isNotNull()).withColumn("player_id", F.col("player.id_espn"))
 
-def _kept_ids(players: DataFrame) -> DataFrame:
-    return players.select(F.col("id_espn").alias("player_id"))
 
+# ---------------------------------------------------------------- stats
 
 def period_rows(feed: DataFrame, season_id: int = vocab.DEFAULT_SEASON) -> DataFrame:
     """One row per non-empty ESPN or Savant tabular period of each record, as raw text."""
-    recs = _loaded_records(feed)
-    stats = F.col("stats")
-    espn = json_map(get(stats, "espn"))
-    savant = json_map(get(stats, "savant"))
-    slots = [F.struct(F.lit(label).alias("stat_period"), get(espn, key).alias("period_text")) for key, label in vocab.ESPN_PERIODS]
-    slots += [F.struct(F.lit(label).alias("stat_period"), get(savant, key).alias("period_text")) for key, label in vocab.SAVANT_PERIODS]
-    rows = recs.select("record_id", "player_id", "player_type", F.inline(F.array(*slots)))
-    rows = rows.where(F.coalesce(F.size(json_map(F.col("period_text"))) > 0, F.lit(False)))
+    rows = _loaded(feed).select("record_id", "player_id", "player_type", F.inline("periods"))
     return rows.withColumn("season_id", F.lit(season_id).cast("int"))
 
 
@@ -234,8 +251,7 @@ def _stat_table(winners: DataFrame, kind: str, with_source: bool) -> DataFrame:
         stats, aliases, ints = vocab.BATTING_STATS, vocab.BATTING_ALIASES, vocab.BATTING_INTEGER_STATS
     else:
         stats, aliases, ints = vocab.PITCHING_STATS, vocab.PITCHING_ALIASES, vocab.PITCHING_INTEGER_STATS
-    period = json_map(F.col("period_text"))
-    parsed = winners.select("player_id", "season_id", "stat_period", "record_id", period.alias("_p"))
+    parsed = winners.select("player_id", "season_id", "stat_period", "record_id", json_map(F.col("period_text")).alias("_p"))
     cols = [F.col("player_id"), F.col("season_id"), F.col("stat_period")]
     if with_source:
         cols.append(F.col("record_id").alias("source_record_id"))
@@ -253,37 +269,29 @@ def build_stats(feed: DataFrame, kind: str, players: DataFrame | None = None,
 
     Batters' ESPN and Savant tabular periods go to batting, everyone else's to
     pitching.  Aliases fill a column from its first non-null key; zero is a
-    value.  Rows of players missing from the players table are dropped.
+    value.  Rows of players missing from the players table are dropped.  The
+    period text is deduplicated first and only the winners' stats are parsed.
     """
     players = build_players(feed) if players is None else players
     winners = _stat_candidates(feed, season_id, kind).join(_kept_ids(players), "player_id", "left_semi")
     return _stat_table(winners, kind, with_source)
 
 
+# ---------------------------------------------------------------- projections and valuations
+
+PROJECTION_KEY = ["player_id", "season_id", "projection_source", "projection_period", "player_type"]
+
+
 def projection_candidates(feed: DataFrame, season_id: int = vocab.DEFAULT_SEASON) -> DataFrame:
     """Non-empty Fangraphs periods and Savant blobs of each record, as JSON text."""
-    recs = _loaded_records(feed)
-    fangraphs = F.try_parse_json(get(F.col("stats"), "fangraphs"))
-    savant = F.try_parse_json(get(F.col("stats"), "savant"))
-    slots = []
-    for i, (key, label) in enumerate(vocab.FANGRAPHS_PERIODS):
-        slots.append(F.struct(F.lit(i).alias("slot"), F.lit("fangraphs").alias("projection_source"), F.lit(label).alias("projection_period"),
-                              F.to_json(F.try_variant_get(fangraphs, f"$.{key}", "variant")).alias("projections")))
-    for j, key in enumerate(vocab.SAVANT_BLOBS):
-        slots.append(F.struct(F.lit(len(vocab.FANGRAPHS_PERIODS) + j).alias("slot"), F.lit("savant").alias("projection_source"), F.lit(key).alias("projection_period"),
-                              F.to_json(F.try_variant_get(savant, f"$.{key}", "variant")).alias("projections")))
-    rows = recs.select("record_id", "player_id", "player_type", F.inline(F.array(*slots)))
-    rows = rows.where(truthy_json(F.col("projections")))
+    rows = _loaded(feed).select("record_id", "player_id", F.col("player_type").alias("_type"), F.inline("projections"))
     return rows.select(
         "player_id", F.lit(season_id).cast("int").alias("season_id"), "projection_source", "projection_period",
-        F.when(F.col("player_type") == "batter", F.lit("hitter")).otherwise(F.lit("pitcher")).alias("player_type"),
+        F.when(F.col("_type") == "batter", F.lit("hitter")).otherwise(F.lit("pitcher")).alias("player_type"),
         "projections", "record_id", "slot",
     )
 
 
-PROJECTION_KEY = ["player_id", "season_id", "projection_source", "projection_period", "player_type"]
-
-
 def build_projections(feed: DataFrame, players: DataFrame | None = None, season_id: int = vocab.DEFAULT_SEASON) -> DataFrame:
     """Projection payloads: first arrival per (player, season, source, period, type) wins."""
     players = build_players(feed) if players is None else players
@@ -293,15 +301,11 @@ def build_projections(feed: DataFrame, players: DataFrame | None = None, season_
 
 
 VALUATION_KEY = ["player_id", "season_id", "primary_position", "valuation_type"]
-VALUATION_ENTRY = "struct<primary_position:string,tier:string,total_z:double,total_dollars:double>"
 
 
 def valuation_candidates(feed: DataFrame, season_id: int = vocab.DEFAULT_SEASON) -> DataFrame:
-    """Every non-empty object entry of each record's valuations map, with a position."""
-    recs = _loaded_records(feed)
-    vals = json_map(F.col("valuations_text"))
-    entries = recs.select("record_id", "player_id", F.posexplode(vals).alias("entry_pos", "valuation_type", "entry_text"))
-    entries = entries.where(F.coalesce(F.size(json_map(F.col("entry_text"))) > 0, F.lit(False)))
+    """Every non-empty object entry of each record's valuations map that names a position."""
+    entries = _loaded(feed).select("record_id", "player_id", F.inline("valuations"))
     e = typed_fields(F.col("entry_text"), VALUATION_ENTRY)
     return entries.select(
         "record_id", "entry_pos", "player_id", F.lit(season_id).cast("int").alias("season_id"), "valuation_type",
@@ -319,6 +323,19 @@ def build_valuations(feed: DataFrame, players: DataFrame | None = None, season_i
     return numbered.select("id", "player_id", "season_id", "valuation_type", "primary_position", "tier", "total_z", "total_dollars")
 
 
+def valuation_detail_candidates(feed: DataFrame, season_id: int = vocab.DEFAULT_SEASON) -> DataFrame:
+    """One row per z_scores key of every valuation candidate, duplicates included."""
+    cands = valuation_candidates(feed, season_id)
+    parsed = cands.select(*VALUATION_KEY, "record_id", "entry_pos", json_map(F.col("entry_text")).alias("_e"))
+    z = json_map(get(F.col("_e"), "z_scores"))
+    dollars = json_map(get(F.col("_e"), "dollar_values"))
+    rows = parsed.select(*VALUATION_KEY, "record_id", "entry_pos", dollars.alias("_d"),
+                         F.posexplode(z).alias("key_pos", "stat_category", "z_text"))
+    return rows.select(*VALUATION_KEY, "record_id", "entry_pos", "key_pos", "stat_category",
+                       try_cast(F.col("z_text"), "double").alias("z_score"),
+                       try_cast(F.try_element_at(F.col("_d"), F.col("stat_category")), "double").alias("dollar_value"))
+
+
 def build_valuation_details(feed: DataFrame, valuations: DataFrame | None = None, players: DataFrame | None = None,
                             season_id: int = vocab.DEFAULT_SEASON) -> DataFrame:
     """Per-category z-scores and dollars under each kept valuation.
@@ -328,16 +345,8 @@ def build_valuation_details(feed: DataFrame, valuations: DataFrame | None = None
     resolved on the valuation's natural key before the id lookup join.
     """
     valuations = build_valuations(feed, players, season_id) if valuations is None else valuations
-    cands = valuation_candidates(feed, season_id)
-    entry = json_map(F.col("entry_text"))
-    z = json_map(get(entry, "z_scores"))
-    dollars = json_map(get(entry, "dollar_values"))
-    rows = cands.select(*VALUATION_KEY, "record_id", "entry_pos", dollars.alias("_d"),
-                        F.posexplode(z).alias("key_pos", "stat_category", "z_text"))
-    rows = rows.select(*VALUATION_KEY, "record_id", "entry_pos", "key_pos", "stat_category",
-                       try_cast(F.col("z_text"), "double").alias("z_score"),
-                       try_cast(F.try_element_at(F.col("_d"), F.col("stat_category")), "double").alias("dollar_value"))
-    rows = keep_first(rows, VALUATION_KEY + ["stat_category"], ["record_id", "entry_pos", "key_pos"])
+    rows = keep_first(valuation_detail_candidates(feed, season_id), VALUATION_KEY + ["stat_category"],
+                      ["record_id", "entry_pos", "key_pos"])
     ids = valuations.select(F.col("id").alias("valuation_id"), *VALUATION_KEY)
     return rows.join(ids, VALUATION_KEY).select("valuation_id", "stat_category", "z_score", "dollar_value")
 
@@ -345,7 +354,8 @@ def build_valuation_details(feed: DataFrame, valuations: DataFrame | None = None
 def feed_conflicts(feed: DataFrame, players: DataFrame | None = None) -> DataFrame:
     """Players offered by both the hitter and the pitcher feed, with each feed's first name."""
     players = build_players(feed) if players is None else players
-    cands = player_candidates(feed).select("record_id", "feed", F.col("p.id_espn").alias("id_espn"), F.col("p.name").alias("name"))
+    cands = player_candidates(feed).select("record_id", "feed", F.col("player.id_espn").alias("id_espn"),
+                                           F.col("player.name").alias("name"))
     per_feed = cands.groupBy("id_espn").agg(
         F.min_by(F.col("name"), F.when(F.col("feed") == "hitters", F.col("record_id"))).alias("hitter_name"),
         F.min_by(F.col("name"), F.when(F.col("feed") == "pitchers", F.col("record_id"))).alias("pitcher_name"),
@@ -358,4 +368,3 @@ def feed_conflicts(feed: DataFrame, players: DataFrame | None = None) -> DataFra
         "id_espn", "hitter_name", "pitcher_name", "kept_name", "records",
         (~F.col("hitter_name").eqNullSafe(F.col("pitcher_name"))).alias("differ"),
     )
-

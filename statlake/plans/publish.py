@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import to_decimal
+from ..session import run_concurrently
 from ..spec import MANIFEST, TABLES, TableSpec
 from . import summary as S
 from . import vocab
@@ -102,8 +103,8 @@ def export_typed_parquet(tables: dict[str, DataFrame], export_root: str, run_id:
                          max_records_per_file: int = 5_000_000) -> DataFrame:
     """Write each table as zstd Parquet under ``export_root/run_id/table`` and publish the run.
 
-    Tables are written one after another and the first failure stops the
-    export before the pointer moves, so readers keep the previous run.
+    Tables are written as concurrent jobs; any failure stops the export
+    before the pointer moves, so readers keep the previous run.
     Files are capped at ``max_records_per_file`` rows so each stays well
     under the 2 GiB a whole-file read can hold.  Returns (table_name,
     row_count, location).
@@ -111,14 +112,16 @@ def export_typed_parquet(tables: dict[str, DataFrame], export_root: str, run_id:
     spark = next(iter(tables.values())).sparkSession
     run_id = run_id or new_run_id()
     root = export_root.rstrip("/")
-    rows = []
-    for name, df in tables.items():
-        location = f"{root}/{run_id}/{name}"
-        typed = export_frame(df, TABLES[name])
-        typed.write.mode("errorifexists").option("compression", "zstd") \
-            .option("maxRecordsPerFile", max_records_per_file).parquet(location)
-        count = spark.read.parquet(location).count()
-        rows.append((name, count, location))
+
+    def write(name: str, df: DataFrame):
+        def task():
+            location = f"{root}/{run_id}/{name}"
+            export_frame(df, TABLES[name]).write.mode("errorifexists").option("compression", "zstd") \
+                .option("maxRecordsPerFile", max_records_per_file).parquet(location)
+            return name, spark.read.parquet(location).count(), location
+        return task
+
+    rows = run_concurrently([write(n, df) for n, df in tables.items()])
     write_pointer(spark, root, run_id)
     return spark.createDataFrame(rows, "table_name string, row_count bigint, location string")
 
@@ -313,17 +316,20 @@ def replicate_tables(tables: dict[str, DataFrame], jdbc_url: str, properties: di
     """
     props = dict(properties or {})
     spark = next(iter(tables.values())).sparkSession
-    rows = []
-    for name, df in tables.items():
-        if name in TABLES:
-            df = export_frame(df, TABLES[name])
-        df = df.select(*[F.col(f"`{c}`").alias(c.replace("/", "_per_")) for c in df.columns])
-        staging = f"{name}_staging"
-        df.write.jdbc(jdbc_url, staging, mode="overwrite", properties=props)
-        spark.read.jdbc(jdbc_url, staging, properties=props).write.jdbc(jdbc_url, name, mode="overwrite", properties=props)
-        source = df.count()
-        target = spark.read.jdbc(jdbc_url, name, properties=props).count()
-        rows.append((name, source, target))
+    def replicate(name: str, df: DataFrame):
+        def task():
+            if name in TABLES:
+                df2 = export_frame(df, TABLES[name])
+            else:
+                df2 = df
+            df2 = df2.select(*[F.col(f"`{c}`").alias(c.replace("/", "_per_")) for c in df2.columns])
+            staging = f"{name}_staging"
+            df2.write.jdbc(jdbc_url, staging, mode="overwrite", properties=props)
+            spark.read.jdbc(jdbc_url, staging, properties=props).write.jdbc(jdbc_url, name, mode="overwrite", properties=props)
+            return name, df2.count(), spark.read.jdbc(jdbc_url, name, properties=props).count()
+        return task
+
+    rows = run_concurrently([replicate(n, df) for n, df in tables.items()], max_workers=4)
     return spark.createDataFrame(rows, "table_name string, source_rows bigint, target_rows bigint")
 
 

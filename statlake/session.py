@@ -69,3 +69,24 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's outputs inside the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/statlake-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks: list, max_workers: int = 8) -> list:
+    """Run independent Spark actions as concurrent jobs and return their results in order.
+
+    Small jobs (one table write, one count) leave most executor slots idle;
+    submitting them together from a few driver threads lets the scheduler
+    fill the cluster.  The first failure is raised after all tasks finished,
+    so callers can stop before publishing anything.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        errors = [f.exception() for f in futures]
+    for error in errors:
+        if error is not None:
+            raise error
+    return [f.result() for f in futures]

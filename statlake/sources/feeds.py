@@ -20,3 +20,17 @@ def feed_path(data_dir: str, name: str) -> str:
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one feed table from ``data_dir``."""
     return spark.read.parquet(feed_path(data_dir, name))
+
+
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    A feed stored as one large file arrives as a single partition, which
+    would leave all JSON parsing to one task.  Such input is hash-partitioned
+    across the default parallelism; input that already has enough partitions
+    (the normal case for large data) is left as it is, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key) if key else df.repartition(target)
