@@ -77,7 +77,7 @@ class LoadTables:
 
     @property
     def valuations(self) -> DataFrame:
-        return self._get("player_valuations", lambda: cut_lineage(P.build_valuations(self.records, self.players, self.season_id)))
+        return self._get("player_valuations", lambda: P.build_valuations(self.records, self.players, self.season_id))
 
     @property
     def valuation_details(self) -> DataFrame:

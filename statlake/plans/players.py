@@ -69,7 +69,7 @@ def violation_codes(m: Column, p: Column) -> Column:
         F.when(p["name"].isNull(), F.lit("name:required")),
     ]
     checks += [F.when(F.length(p[c]) > n, F.lit(f"{c}:too_long")) for c, n in LENGTH_LIMITS]
-    checks.append(F.when(F.abs(F.round(p["weight"], 1)) >= 10000, F.lit("weight:out_of_range")))
+    checks.append(F.when(~F.isnan(p["weight"]) & (F.abs(F.round(p["weight"], 1)) >= 10000), F.lit("weight:out_of_range")))
     checks.append(F.when(~jersey_ok(m, p), F.lit("jersey:not_integer")))
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
 
@@ -130,20 +130,27 @@ def parse_player_feed(feed: DataFrame) -> DataFrame:
              [("fangraphs", k, label) for k, label in vocab.FANGRAPHS_PERIODS] + \
              [("savant", k, label) for k, label in vocab.SAVANT_PERIODS]
     texts = [get(F.col(src), key).alias(f"_t{i}") for i, (src, key, _) in enumerate(probes)]
-    projections = []
-    for i, (key, label) in enumerate(vocab.FANGRAPHS_PERIODS):
-        projections.append(F.struct(F.lit(i).alias("slot"), F.lit("fangraphs").alias("projection_source"),
-                                    F.lit(label).alias("projection_period"),
-                                    F.to_json(F.try_variant_get(F.col("fangraphs_v"), f"$.{key}", "variant")).alias("projections")))
-    for j, key in enumerate(vocab.SAVANT_BLOBS):
-        projections.append(F.struct(F.lit(len(vocab.FANGRAPHS_PERIODS) + j).alias("slot"), F.lit("savant").alias("projection_source"),
-                                    F.lit(key).alias("projection_period"),
-                                    F.to_json(F.try_variant_get(F.col("savant_v"), f"$.{key}", "variant")).alias("projections")))
+    def payload(src: str, key: str) -> Column:
+        # Objects and arrays keep the feed's own JSON text; scalars are written
+        # from the variant, which knows a string from a number.
+        value = F.try_variant_get(F.col(f"{src}_v"), f"$.{key}", "variant")
+        nested = F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
+        return F.when(F.coalesce(nested, F.lit(False)), get(F.col(src), key)).otherwise(F.to_json(value))
+
+    def truth(src: str, key: str) -> Column:
+        return truthy_json(F.to_json(F.try_variant_get(F.col(f"{src}_v"), f"$.{key}", "variant")))
+
+    slots = [("fangraphs", key, label) for key, label in vocab.FANGRAPHS_PERIODS] + [("savant", b, b) for b in vocab.SAVANT_BLOBS]
+    projections = [F.struct(F.lit(i).alias("slot"), F.lit(src).alias("projection_source"), F.lit(label).alias("projection_period"),
+                            payload(src, key).alias("projections"), truth(src, key).alias("_truthy"))
+                   for i, (src, key, label) in enumerate(slots)]
     entries = F.transform(F.map_entries(F.col("vals")), lambda e, i: F.struct(
         i.alias("entry_pos"), e["key"].alias("valuation_type"), e["value"].alias("entry_text")))
     level3 = level2.select(
         "record_id", "feed", "file_name", "pulled_at", "is_object", "violations", "player", "marker", *texts,
-        F.filter(F.array(*projections), lambda x: truthy_json(x["projections"])).alias("projections"),
+        F.transform(F.filter(F.array(*projections), lambda x: x["_truthy"]), lambda x: F.struct(
+            x["slot"].alias("slot"), x["projection_source"].alias("projection_source"),
+            x["projection_period"].alias("projection_period"), x["projections"].alias("projections"))).alias("projections"),
         entries.alias("_entries"),
     )
     maps = [json_map(F.col(f"_t{i}")).alias(f"_m{i}") for i in range(len(probes))]

@@ -56,13 +56,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the copy.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used by iterative operators so that a lost executor never replays the
-    whole chain of rounds, and where a plan must see one fixed partitioning.
+    Used where many plans share one expensive input (the parsed feed, parent
+    tables), by iterative operators so that a lost executor never replays the
+    whole chain of rounds, and where values computed from one partitioning
+    (such as row positions) must stay fixed.  Unlike ``checkpoint()``, the
+    copy is columnar, so readers scan only the columns they use.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/statlake-tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
