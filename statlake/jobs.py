@@ -26,6 +26,7 @@ from .plans.model import Feeds, LoadTables
 from .session import configure, run_concurrently, work_folder
 from .sources.feeds import read_feed
 from .spec import TABLES
+from .streaming import current_state as ST
 
 LOG = logging.getLogger("statlake")
 
@@ -451,3 +452,23 @@ def load_and_sync(spark: SparkSession, data_dir: str, bucket: str = DEFAULT_BUCK
         .select("table_name", "loaded_rows", "exported_rows",
                 F.coalesce("published_rows", F.lit(0)).cast("bigint").alias("published_rows"),
                 F.coalesce("verified", F.lit(False)).alias("verified"), "replicated_rows")
+
+
+# ---------------------------------------------------------------- streaming
+
+def stream_latest_player_docs(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    configure(spark)
+    return ST.stream_latest_player_docs(spark, data_dir, state_root or work_folder(spark, "latest-players"))
+
+
+def stream_roster_snapshots(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    configure(spark)
+    return ST.stream_roster_snapshots(spark, data_dir, state_root or work_folder(spark, "roster-snapshots"))
+
+
+def stream_stat_upserts(spark: SparkSession, data_dir: str, state_root: str | None = None,
+                        season_id: int = vocab.DEFAULT_SEASON) -> DataFrame:
+    """Stream the stat tables, then keep the rows of players the players table holds."""
+    configure(spark)
+    state = ST.stream_stat_upserts(spark, data_dir, state_root or work_folder(spark, "stat-upserts"), season_id)
+    return ST.stat_upsert_rows(state, _tables(spark, data_dir, season_id).players)
