@@ -431,14 +431,9 @@ def load_and_sync(spark: SparkSession, data_dir: str, bucket: str = DEFAULT_BUCK
     loaded = load_local(spark, data_dir, target_root=f"{base}/load")
     t = _tables(spark, data_dir)
     exported, manifest = _publish(spark, t, base, bucket, DEFAULT_ENDPOINT, "")
-    store = f"{base}/store/{bucket}"
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(store).select(
-        F.col("path").alias("object_uri"), F.lit(bucket).alias("bucket"),
-        F.regexp_extract("path", r"([^/]+/[^/]+\.parquet)$", 1).alias("object_key"), "content")
-    per_file = W.object_digests(listing).join(manifest, ["bucket", "object_key"]).select(
-        "table_name", ((F.col("content_size") == F.col("size_bytes")) & F.col("has_magic")
-                       & (F.col("actual_sha256") == F.lower("sha256"))).alias("ok"))
-    verified = per_file.groupBy("table_name").agg(F.bool_and("ok").alias("verified"))
+    listing = W.store_listing(spark, f"{base}/store/{bucket}", bucket)
+    per_file = W.verify_objects(manifest, listing)
+    verified = per_file.groupBy("table_name").agg(F.bool_and(F.col("status") == "ok").alias("verified"))
     if not verified.where(~F.col("verified")).isEmpty():
         raise RuntimeError("published objects failed verification")
     tables = dict(t.all())

@@ -269,6 +269,29 @@ def verify_artifacts(manifest_log: DataFrame, stored_objects: DataFrame, expecte
                           F.col("sha256").alias("expected_sha256"), "actual_sha256")
 
 
+def verify_objects(manifest: DataFrame, stored_objects: DataFrame) -> DataFrame:
+    """The same checks per manifest row (one per published file): unreadable, size, magic, digest."""
+    objs = object_digests(stored_objects).select("bucket", "object_key", "content_size", "actual_sha256", "has_magic")
+    checked = manifest.join(objs, ["bucket", "object_key"], "left")
+    status = (
+        F.when(F.col("content_size").isNull(), F.lit("unreadable"))
+        .when(F.col("content_size") != F.col("size_bytes"), F.lit("size_mismatch"))
+        .when(~F.col("has_magic"), F.lit("bad_magic"))
+        .when(F.lower("sha256") != F.col("actual_sha256"), F.lit("digest_mismatch"))
+        .otherwise(F.lit("ok"))
+    )
+    return checked.select("bucket", "table_name", "object_key", status.alias("status"),
+                          F.col("sha256").alias("expected_sha256"), "actual_sha256")
+
+
+def store_listing(spark: SparkSession, store_root: str, bucket: str) -> DataFrame:
+    """Objects under a store folder as (object_uri, bucket, object_key, content), read on the executors."""
+    root = store_root.rstrip("/")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    key = F.regexp_extract("path", r"^(?:file:)?/*" + root.lstrip("/").replace(".", r"\.") + r"/(.*)$", 1)
+    return files.select(F.col("path").alias("object_uri"), F.lit(bucket).alias("bucket"), key.alias("object_key"), "content")
+
+
 def raise_on_failed(verification: DataFrame) -> None:
     """Exit with failure when any artifact check is not ok."""
     bad = verification.where(F.col("status") != "ok").limit(5).collect()

@@ -43,9 +43,9 @@ class VersionedTable:
 
 
 def feed_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A feed read as a stream of Parquet files named like the feed in ``data_dir``."""
+    """A feed read as a stream of Parquet files named ``<feed>*.parquet`` arriving in ``data_dir``."""
     schema = spark.read.parquet(feed_path(data_dir, name)).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
             .option("maxFilesPerTrigger", 1).parquet(data_dir))
 
 
