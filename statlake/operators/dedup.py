@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,7 +46,7 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column])
     return _pick(df, keys, order, last=True)
 
 
-def resolve_two_keys(df: DataFrame, order: str, key_a: str, key_b: str, checkpoint_every: int = 4) -> DataFrame:
+def resolve_two_keys(df: DataFrame, order: str, key_a: str, key_b: str) -> DataFrame:
     """Rows accepted under two unique keys, the second nullable, by arrival order.
 
     The result equals the sequential rule: visit rows by ``order`` and accept
@@ -63,8 +62,8 @@ def resolve_two_keys(df: DataFrame, order: str, key_a: str, key_b: str, checkpoi
     pending rows that share a key with one of those; a row so rejected
     collides with an earlier accepted one, exactly as in the sequential rule.
     Rounds repeat until nothing is pending, so chains of any length resolve.
-    The state is persisted each round and checkpointed every
-    ``checkpoint_every`` rounds, which bounds the lineage a lost executor replays.
+    Each round's state is written to the shared checkpoint folder, so every
+    round plans from a small table and a lost executor replays one round at most.
 
     Returns ``(order, key_a, key_b)`` of the accepted rows.
     """
@@ -76,11 +75,8 @@ def resolve_two_keys(df: DataFrame, order: str, key_a: str, key_b: str, checkpoi
     tagged = cut_lineage(tagged)
     settled = tagged.where(~F.col("_contested")).select(order, key_a, key_b)
     state = tagged.where(F.col("_contested")).select(order, key_a, key_b, F.lit("pending").alias("_status"))
-    state = state.persist(StorageLevel.MEMORY_AND_DISK)
-    pending = state.where(F.col("_status") == "pending").count()
-    rounds = 0
+    pending = state.count()
     while pending:
-        rounds += 1
         open_rows = state.where(F.col("_status") == "pending")
         first_a = open_rows.groupBy(key_a).agg(F.min(order).alias("_fa"))
         first_b = open_rows.where(F.col(key_b).isNotNull()).groupBy(key_b).agg(F.min(order).alias("_fb"))
@@ -94,11 +90,8 @@ def resolve_two_keys(df: DataFrame, order: str, key_a: str, key_b: str, checkpoi
                         F.lit("rejected"))
                   .otherwise(F.col("_status")))
         nxt = marked.join(hit_a, key_a, "left").join(hit_b, key_b, "left").select(order, key_a, key_b, status.alias("_status"))
-        nxt = nxt.where(F.col("_status") != "rejected")
-        nxt = cut_lineage(nxt) if rounds % checkpoint_every == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        pending = nxt.where(F.col("_status") == "pending").count()
-        state.unpersist()
-        state = nxt
+        state = cut_lineage(nxt.where(F.col("_status") != "rejected"))
+        pending = state.where(F.col("_status") == "pending").count()
     accepted = state.where(F.col("_status") == "accepted").select(order, key_a, key_b)
     return settled.unionByName(accepted)
 
