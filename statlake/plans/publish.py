@@ -360,3 +360,65 @@ def stamp_audit_columns(df: DataFrame, spec: TableSpec, run_ts: datetime) -> Dat
     """Fill the table's audit columns with one run time."""
     ts = F.lit(run_ts).cast("timestamp_ntz")
     return df.select("*", *[ts.alias(c) for c in spec.audit_columns if c not in df.columns])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) over the raw tables
+
+_CURRENT_ENTRIES_SQL = """
+SELECT bucket, table_name, entry_id, object_key, endpoint, sha256, etag, size_bytes, row_count, uploaded_at, versions
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY bucket, table_name ORDER BY entry_id DESC) AS rn,
+         count(*) OVER (PARTITION BY bucket, table_name) AS versions
+  FROM manifest_log) ranked
+WHERE rn = 1
+"""
+
+CURRENT_MANIFEST_SQL = _CURRENT_ENTRIES_SQL.strip()
+
+_EXPECTED_NAMES = ", ".join(f"('{t}')" for t in vocab.LOAD_TABLES)
+
+VERIFY_ARTIFACTS_SQL = f"""
+WITH cur AS ({_CURRENT_ENTRIES_SQL}),
+names AS (
+  SELECT b.bucket, t.table_name
+  FROM (SELECT DISTINCT bucket FROM manifest_log) b, (VALUES {_EXPECTED_NAMES}) t(table_name)
+  UNION
+  SELECT bucket, table_name FROM cur)
+SELECT n.bucket, n.table_name, c.object_key,
+  CASE WHEN c.entry_id IS NULL THEN 'no_manifest'
+       WHEN o.object_key IS NULL THEN 'unreadable'
+       WHEN octet_length(o.content) <> c.size_bytes THEN 'size_mismatch'
+       WHEN left(hex(o.content), 8) <> '50415231' THEN 'bad_magic'
+       WHEN lower(c.sha256) <> sha256(o.content) THEN 'digest_mismatch'
+       ELSE 'ok' END AS status,
+  c.sha256 AS expected_sha256,
+  CASE WHEN o.object_key IS NOT NULL THEN sha256(o.content) END AS actual_sha256
+FROM names n
+LEFT JOIN cur c ON c.bucket = n.bucket AND c.table_name = n.table_name
+LEFT JOIN stored_objects o ON o.bucket = c.bucket AND o.object_key = c.object_key
+""".strip()
+
+ARTIFACT_TOTALS_SQL = f"""
+WITH cur AS ({_CURRENT_ENTRIES_SQL}),
+ver AS ({VERIFY_ARTIFACTS_SQL}),
+totals AS (SELECT bucket, count(*) AS files, sum(size_bytes) AS total_bytes, sum(row_count) AS total_rows
+           FROM cur GROUP BY bucket),
+checks AS (SELECT bucket, count(*) FILTER (WHERE status = 'ok') AS passed,
+                  count(*) FILTER (WHERE status <> 'ok') AS failed FROM ver GROUP BY bucket)
+SELECT b.bucket, coalesce(t.files, 0) AS files, coalesce(t.total_bytes, 0) AS total_bytes,
+       coalesce(t.total_rows, 0) AS total_rows, coalesce(c.passed, 0) AS passed, coalesce(c.failed, 0) AS failed
+FROM (SELECT DISTINCT bucket FROM manifest_log) b
+LEFT JOIN totals t ON t.bucket = b.bucket
+LEFT JOIN checks c ON c.bucket = b.bucket
+""".strip()
+
+UNREFERENCED_OBJECTS_SQL = f"""
+WITH cur AS ({_CURRENT_ENTRIES_SQL})
+SELECT o.object_uri, o.bucket, o.object_key,
+  CASE WHEN starts_with(o.object_key, 'tmp/') THEN 'temporary'
+       WHEN EXISTS (SELECT 1 FROM manifest_log m WHERE m.bucket = o.bucket AND m.object_key = o.object_key) THEN 'superseded'
+       ELSE 'unlisted' END AS kind,
+  octet_length(o.content) AS size
+FROM stored_objects o
+WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.bucket = o.bucket AND c.object_key = o.object_key)
+""".strip()
