@@ -23,27 +23,34 @@ def _order_struct(order: Sequence[str | Column]) -> Column:
     return F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(cols)])
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], last: bool) -> DataFrame:
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], last: bool, keys_not_null: bool) -> DataFrame:
     cols = df.columns
     row = F.struct(*[F.col(f"`{c}`") for c in cols])
     agg = F.max_by if last else F.min_by
-    keyed = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-    null_keyed = df.where(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]))
+    if keys_not_null:
+        keyed = df
+    else:
+        keyed = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
     winners = keyed.groupBy(*keys).agg(agg(row, _order_struct(order)).alias("_w")).select("_w.*")
-    return winners.select(*[F.col(f"`{c}`") for c in cols]).unionByName(null_keyed)
+    winners = winners.select(*[F.col(f"`{c}`") for c in cols])
+    if keys_not_null:
+        return winners
+    return winners.unionByName(df.where(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])))
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], keys_not_null: bool = False) -> DataFrame:
     """Keep the earliest row per unique key, as ``INSERT ... ON CONFLICT DO NOTHING``.
 
-    Rows whose key holds a NULL never conflict and all pass through.
+    Rows whose key holds a NULL never conflict and all pass through.  Callers
+    whose keys cannot be NULL say so with ``keys_not_null``, which spares the
+    second scan that passes such rows through.
     """
-    return _pick(df, keys, order, last=False)
+    return _pick(df, keys, order, False, keys_not_null)
 
 
-def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], keys_not_null: bool = False) -> DataFrame:
     """Keep the latest row per unique key: it replaces every other column, NULLs included."""
-    return _pick(df, keys, order, last=True)
+    return _pick(df, keys, order, True, keys_not_null)
 
 
 def resolve_two_keys(df: DataFrame, order: str, key_a: str, key_b: str) -> DataFrame:

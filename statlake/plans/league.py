@@ -86,7 +86,7 @@ def build_leagues(league_feed: DataFrame) -> DataFrame:
         gsl["max_per_scoring_period"].alias("gsl_max_per_scoring_period"),
         gsl["max_per_matchup"].alias("gsl_max_per_matchup"),
     )
-    return keep_first(rows, ["league_id"], ["league_doc_id"]).drop("league_doc_id")
+    return keep_first(rows, ["league_id"], ["league_doc_id"], keys_not_null=True).drop("league_doc_id")
 
 
 def scoring_category_candidates(league_feed: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def scoring_category_candidates(league_feed: DataFrame) -> DataFrame:
 def build_scoring_categories(league_feed: DataFrame) -> DataFrame:
     """Scoring categories: a map of arrays unnested; first arrival per stat wins."""
     rows = scoring_category_candidates(league_feed)
-    kept = keep_first(rows, ["league_id", "stat_type", "stat_id"], ["league_doc_id", "type_pos", "sort_order"])
+    kept = keep_first(rows, ["league_id", "stat_type", "stat_id"], ["league_doc_id", "type_pos", "sort_order"], keys_not_null=True)
     return kept.select("league_id", "season_id", "stat_type", "stat_id", "name", "is_reverse", "sort_order")
 
 
@@ -160,7 +160,7 @@ def team_candidates(roster_feed: DataFrame) -> DataFrame:
 def build_teams(roster_feed: DataFrame, leagues: DataFrame) -> DataFrame:
     """One row per team of a known league; first arrival wins, defaults only for absent counters."""
     cands = team_candidates(roster_feed).join(leagues.select("league_id"), "league_id", "left_semi")
-    return keep_first(cands, TEAM_KEY, ["roster_doc_id"]).drop("roster_doc_id").select(
+    return keep_first(cands, TEAM_KEY, ["roster_doc_id"], keys_not_null=True).drop("roster_doc_id").select(
         "league_id", "season_id", "team_id", "team_name", "team_abbrev", "team_logo", "primary_owner", "owners",
         "wins", "losses", "ties", "win_percentage", "games_back", "budget_spent", "budget_remaining",
         "acquisitions", "drops", "trades", "waiver_rank")
@@ -219,7 +219,7 @@ def _existing(rows: DataFrame, teams: DataFrame, players: DataFrame) -> DataFram
 
 def build_roster_slots(roster_feed: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
     """Roster slots: first arrival per (league, team, player, season); orphans dropped."""
-    kept = keep_first(slot_candidates(roster_feed), SLOT_KEY, SLOT_ORDER)
+    kept = keep_first(slot_candidates(roster_feed), SLOT_KEY, SLOT_ORDER, keys_not_null=True)
     kept = _existing(kept, teams, players)
     return kept.select(*SLOT_KEY, "lineup_slot", "acquisition_type", "acquisition_date", "keeper_value",
                        "eligible_date_by_position")
@@ -233,9 +233,9 @@ def build_fantasy_assignments(roster_feed: DataFrame, teams: DataFrame, players:
     earliest remaining team wins.
     """
     cands = slot_candidates(roster_feed).select(*SLOT_ORDER, "player_id", "league_id", "season_id", "team_id", "keeper_value")
-    per_team = keep_first(cands, ["player_id", "league_id", "season_id", "team_id"], SLOT_ORDER)
+    per_team = keep_first(cands, ["player_id", "league_id", "season_id", "team_id"], SLOT_ORDER, keys_not_null=True)
     per_team = _existing(per_team, teams, players)
-    kept = keep_first(per_team, ["player_id", "league_id", "season_id"], SLOT_ORDER)
+    kept = keep_first(per_team, ["player_id", "league_id", "season_id"], SLOT_ORDER, keys_not_null=True)
     return kept.select("player_id", "league_id", "season_id", "team_id",
                        F.col("keeper_value").alias("draft_value"),
                        F.lit(None).cast("int").alias("draft_round"), F.lit(None).cast("int").alias("draft_pick"))
@@ -283,7 +283,7 @@ MATCHUP_COLUMNS = ["league_id", "season_id", "matchup_id", "period_id", "is_play
 def build_matchups(schedule_feed: DataFrame) -> DataFrame:
     """Matchups: first arrival per (league, season, matchup) wins."""
     cands = matchup_candidates(schedule_feed).select("schedule_doc_id", "matchup_pos", *MATCHUP_COLUMNS)
-    return keep_first(cands, MATCHUP_KEY, ["schedule_doc_id", "matchup_pos"]).select(*MATCHUP_COLUMNS)
+    return keep_first(cands, MATCHUP_KEY, ["schedule_doc_id", "matchup_pos"], keys_not_null=True).select(*MATCHUP_COLUMNS)
 
 
 CATEGORY_KEY = ["league_id", "season_id", "matchup_id", "team_id", "category"]

@@ -250,7 +250,7 @@ def _stat_candidates(feed: DataFrame, season_id: int, kind: str) -> DataFrame:
     rows = period_rows(feed, season_id)
     rows = rows.where((F.col("player_type") == "batter") if kind == "batting" else (F.col("player_type") != "batter"))
     rows = rows.select("player_id", "season_id", "stat_period", "record_id", "period_text")
-    return keep_last(rows, ["player_id", "season_id", "stat_period"], ["record_id"])
+    return keep_last(rows, ["player_id", "season_id", "stat_period"], ["record_id"], keys_not_null=True)
 
 
 def _stat_table(winners: DataFrame, kind: str, with_source: bool) -> DataFrame:
@@ -302,7 +302,7 @@ def projection_candidates(feed: DataFrame, season_id: int = vocab.DEFAULT_SEASON
 def build_projections(feed: DataFrame, players: DataFrame | None = None, season_id: int = vocab.DEFAULT_SEASON) -> DataFrame:
     """Projection payloads: first arrival per (player, season, source, period, type) wins."""
     players = build_players(feed) if players is None else players
-    rows = keep_first(projection_candidates(feed, season_id), PROJECTION_KEY, ["record_id", "slot"])
+    rows = keep_first(projection_candidates(feed, season_id), PROJECTION_KEY, ["record_id", "slot"], keys_not_null=True)
     rows = rows.join(_kept_ids(players), "player_id", "left_semi")
     return rows.select(*PROJECTION_KEY, "projections")
 
@@ -325,7 +325,7 @@ def build_valuations(feed: DataFrame, players: DataFrame | None = None, season_i
     """Valuations: first arrival per key wins; ids 1, 2, 3 ... in arrival order."""
     players = build_players(feed) if players is None else players
     cands = valuation_candidates(feed, season_id).drop("entry_text")
-    kept = keep_first(cands, VALUATION_KEY, ["record_id", "entry_pos"]).join(_kept_ids(players), "player_id", "left_semi")
+    kept = keep_first(cands, VALUATION_KEY, ["record_id", "entry_pos"], keys_not_null=True).join(_kept_ids(players), "player_id", "left_semi")
     numbered = assign_dense_ids(kept, ["record_id", "entry_pos"], "id")
     return numbered.select("id", "player_id", "season_id", "valuation_type", "primary_position", "tier", "total_z", "total_dollars")
 
@@ -353,7 +353,7 @@ def build_valuation_details(feed: DataFrame, valuations: DataFrame | None = None
     """
     valuations = build_valuations(feed, players, season_id) if valuations is None else valuations
     rows = keep_first(valuation_detail_candidates(feed, season_id), VALUATION_KEY + ["stat_category"],
-                      ["record_id", "entry_pos", "key_pos"])
+                      ["record_id", "entry_pos", "key_pos"], keys_not_null=True)
     ids = valuations.select(F.col("id").alias("valuation_id"), *VALUATION_KEY)
     return rows.join(ids, VALUATION_KEY).select("valuation_id", "stat_category", "z_score", "dollar_value")
 

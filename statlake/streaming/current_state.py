@@ -110,7 +110,8 @@ def stream_roster_snapshots(spark: SparkSession, data_dir: str, state_root: str)
     def merge(batch: DataFrame, _batch_id: int) -> None:
         docs = batch.select("c.roster_doc_id", "c.file_name", "c.pulled_at", "c.doc")
         slots = L.slot_candidates(docs).join(docs.select("roster_doc_id", "pulled_at"), "roster_doc_id")
-        slots = keep_first(slots, ["league_id", "season_id", "team_id", "player_id"], ["field_pos", "entry_pos"])
+        slots = keep_first(slots, ["league_id", "season_id", "team_id", "player_id"], ["field_pos", "entry_pos"],
+                           keys_not_null=True)
         fresh = slots.select("league_id", "season_id", "team_id", "player_id", "lineup_slot", "roster_doc_id", "pulled_at")
         current = table.read()
         table.replace(current.join(batch.select(*TEAM), TEAM, "left_anti").unionByName(fresh))
@@ -142,7 +143,7 @@ def stream_stat_upserts(spark: SparkSession, data_dir: str, state_root: str,
         rows = P.period_rows(batch, season_id).select(
             F.when(F.col("player_type") == "batter", F.lit("batting")).otherwise(F.lit("pitching")).alias("stat_table"),
             "player_id", "season_id", "stat_period", F.col("record_id").alias("source_record_id"), "period_text")
-        merged = keep_last(table.read().unionByName(rows), STAT_KEY, ["source_record_id"])
+        merged = keep_last(table.read().unionByName(rows), STAT_KEY, ["source_record_id"], keys_not_null=True)
         table.replace(merged)
 
     _run(stream, merge, f"{state_root}/checkpoint", "append")
