@@ -100,12 +100,24 @@ def _evidence(period: Column) -> Column:
                   .when(F.arrays_overlap(keys, pitcher), F.lit("pitcher")))
 
 
+def _nonempty_object_text(text: Column) -> Column:
+    """True for the text of a non-empty JSON object as ``from_json`` writes nested values.
+
+    Nested values come back re-serialised, so an empty object is exactly
+    ``{}``; a scalar or array does not start with ``{``.
+    """
+    return F.coalesce(text.startswith("{") & (text != "{}"), F.lit(False))
+
+
 def parse_player_feed(feed: DataFrame) -> DataFrame:
     """One narrow row per feed record: everything the player tables need, parsed once.
 
     The document is parsed level by level (top level, ``stats``, each
-    source, each period); each level is its own projection, so no JSON text
-    is parsed twice.
+    source); each level is its own projection, so no JSON text is parsed
+    twice.  Emptiness is tested on the re-serialised text, period maps are
+    parsed for classification only for records without a type marker (and
+    only until the first evidence), and the variant reader runs only for
+    projection payloads that are scalars.
     """
     top = feed.select("record_id", "feed", "file_name", "pulled_at",
                       json_map("doc").alias("m"), typed_fields("doc", PLAYER_SCALARS).alias("p"))
@@ -122,28 +134,31 @@ def parse_player_feed(feed: DataFrame) -> DataFrame:
     stats = F.col("stats")
     level2 = level1.select(
         "record_id", "feed", "file_name", "pulled_at", "is_object", "violations", "player", "marker", "vals",
+        get(stats, "fangraphs").alias("fangraphs_text"), get(stats, "savant").alias("savant_text"),
         json_map(get(stats, "espn")).alias("espn"), json_map(get(stats, "fangraphs")).alias("fangraphs"),
         json_map(get(stats, "savant")).alias("savant"),
-        F.try_parse_json(get(stats, "fangraphs")).alias("fangraphs_v"), F.try_parse_json(get(stats, "savant")).alias("savant_v"),
     )
     probes = [("espn", k, label) for k, label in vocab.ESPN_PERIODS] + \
              [("fangraphs", k, label) for k, label in vocab.FANGRAPHS_PERIODS] + \
              [("savant", k, label) for k, label in vocab.SAVANT_PERIODS]
     texts = [get(F.col(src), key).alias(f"_t{i}") for i, (src, key, _) in enumerate(probes)]
-    def payload(src: str, key: str) -> Column:
-        # Objects and arrays keep the feed's own JSON text; scalars are written
-        # from the variant, which knows a string from a number.
-        value = F.try_variant_get(F.col(f"{src}_v"), f"$.{key}", "variant")
-        nested = F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
-        return F.when(F.coalesce(nested, F.lit(False)), get(F.col(src), key)).otherwise(F.to_json(value))
 
-    def truth(src: str, key: str) -> Column:
-        return truthy_json(F.to_json(F.try_variant_get(F.col(f"{src}_v"), f"$.{key}", "variant")))
+    def payload(src: str, key: str) -> tuple[Column, Column]:
+        # Objects and arrays keep the feed's own JSON text; a scalar is written
+        # from the variant reader, which tells a string from a number.
+        text = get(F.col(src), key)
+        nested = F.coalesce(text.rlike(r"^[\[{]"), F.lit(False))
+        scalar = F.to_json(F.try_variant_get(F.try_parse_json(F.col(f"{src}_text")), f"$.{key}", "variant"))
+        value = F.when(nested, text).otherwise(scalar)
+        truthy = F.when(nested, ~text.isin("{}", "[]")).otherwise(F.when(text.isNotNull(), truthy_json(scalar)).otherwise(F.lit(False)))
+        return value, truthy
 
     slots = [("fangraphs", key, label) for key, label in vocab.FANGRAPHS_PERIODS] + [("savant", b, b) for b in vocab.SAVANT_BLOBS]
-    projections = [F.struct(F.lit(i).alias("slot"), F.lit(src).alias("projection_source"), F.lit(label).alias("projection_period"),
-                            payload(src, key).alias("projections"), truth(src, key).alias("_truthy"))
-                   for i, (src, key, label) in enumerate(slots)]
+    projections = []
+    for i, (src, key, label) in enumerate(slots):
+        value, truthy = payload(src, key)
+        projections.append(F.struct(F.lit(i).alias("slot"), F.lit(src).alias("projection_source"),
+                                    F.lit(label).alias("projection_period"), value.alias("projections"), truthy.alias("_truthy")))
     entries = F.transform(F.map_entries(F.col("vals")), lambda e, i: F.struct(
         i.alias("entry_pos"), e["key"].alias("valuation_type"), e["value"].alias("entry_text")))
     level3 = level2.select(
@@ -151,23 +166,20 @@ def parse_player_feed(feed: DataFrame) -> DataFrame:
         F.transform(F.filter(F.array(*projections), lambda x: x["_truthy"]), lambda x: F.struct(
             x["slot"].alias("slot"), x["projection_source"].alias("projection_source"),
             x["projection_period"].alias("projection_period"), x["projections"].alias("projections"))).alias("projections"),
-        entries.alias("_entries"),
+        F.filter(entries, lambda e: _nonempty_object_text(e["entry_text"])).alias("valuations"),
     )
-    maps = [json_map(F.col(f"_t{i}")).alias(f"_m{i}") for i in range(len(probes))]
-    level4 = level3.select("*", *maps, F.filter("_entries", lambda e: F.coalesce(
-        F.size(json_map(e["entry_text"])) > 0, F.lit(False))).alias("valuations"))
     marker = F.col("marker")
+    evidence = [F.when(_nonempty_object_text(F.col(f"_t{i}")), _evidence(json_map(F.col(f"_t{i}"))))
+                for i in range(len(probes))]
     label = (F.when(marker.isin("batter", "hitter"), F.lit("batter")).when(marker == "pitcher", F.lit("pitcher"))
-             .otherwise(F.coalesce(*[_evidence(F.col(f"_m{i}")) for i in range(len(probes))], F.lit("pitcher"))))
+             .otherwise(F.coalesce(*evidence, F.lit("pitcher"))))
     tabular = [i for i, (src, _, _) in enumerate(probes) if src != "fangraphs"]
-    periods = F.filter(F.array(*[F.struct(F.lit(probes[i][2]).alias("stat_period"), F.col(f"_t{i}").alias("period_text"),
-                                          F.coalesce(F.size(F.col(f"_m{i}")) > 0, F.lit(False)).alias("_nonempty"))
-                                 for i in tabular]), lambda x: x["_nonempty"])
-    return level4.select(
+    periods = F.filter(F.array(*[F.struct(F.lit(probes[i][2]).alias("stat_period"), F.col(f"_t{i}").alias("period_text"))
+                                 for i in tabular]), lambda x: _nonempty_object_text(x["period_text"]))
+    return level3.select(
         "record_id", "feed", "file_name", "pulled_at", "is_object", "violations", "player",
         F.when(F.col("player.id_espn").isNotNull(), label).alias("player_type"),
-        F.transform(periods, lambda x: F.struct(x["stat_period"].alias("stat_period"), x["period_text"].alias("period_text"))).alias("periods"),
-        "projections", "valuations",
+        periods.alias("periods"), "projections", "valuations",
     )
 
 
