@@ -331,7 +331,7 @@ def load_local(spark: SparkSession, data_dir: str, season_id: int = vocab.DEFAUL
     run folder, as concurrent jobs; the run is published by its pointer only
     after every table was written.  Returns offered and kept rows per table.
     """
-    t = _tables(spark, data_dir, season_id)
+    t = _tables(spark, data_dir, season_id).prepare()
     drift = L.detect_key_drift(t.feeds.league_feed, t.feeds.schedule_feed, t.feeds.roster_feed).collect()
     for row in drift:
         LOG.warning("unknown keys in %s at %s level: %s", row["file_name"], row["level"], row["unknown_keys"])
@@ -356,11 +356,12 @@ def load_local(spark: SparkSession, data_dir: str, season_id: int = vocab.DEFAUL
 
 
 def export_typed_parquet(spark: SparkSession, data_dir: str, export_root: str | None = None) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir).prepare()
     return W.export_typed_parquet(t.all(), export_root or work_folder(spark, "export"))
 
 
 def _publish(spark: SparkSession, t: LoadTables, base: str, bucket: str, endpoint: str, key_prefix: str):
+    t.prepare()
     exported = W.export_typed_parquet(t.all(), f"{base}/export")
     run_dir = W.current_export(spark, f"{base}/export")
     manifest = W.publish_with_manifest(spark, run_dir, vocab.LOAD_TABLES, f"{base}/store/{bucket}", bucket, endpoint,

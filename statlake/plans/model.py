@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import configure, cut_lineage
+from ..session import configure, cut_lineage, run_concurrently
 from ..sources.feeds import read_feed, spread
 from . import league as L
 from . import players as P
@@ -117,6 +117,12 @@ class LoadTables:
     def position_summary(self) -> DataFrame:
         return self._get("position_summary", lambda: S.build_position_summary(self.feeds.summary_csv_lines))
 
+    def prepare(self) -> "LoadTables":
+        """Materialise the shared parent tables, independent ones as concurrent jobs."""
+        run_concurrently([lambda: self.players, lambda: self.teams])
+        self.valuations
+        return self
+
     def table(self, name: str) -> DataFrame:
         """A load table by its table name."""
         attr = {
