@@ -39,28 +39,38 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_pointer(spark: SparkSession, folder: str, value: str) -> None:
-    """Atomically replace ``folder/CURRENT`` with ``value`` (write a temporary file, then rename)."""
+    """Publish ``value`` as the folder's current version.
+
+    Each publish adds a new pointer file under ``folder/CURRENT/``, named so
+    that names sort by time; it is written under a hidden temporary name and
+    renamed into place, so a reader sees a whole pointer or none.  The newest
+    pointer wins and no earlier pointer is ever removed.
+    """
     fs, base = _fs(spark, folder)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(base, f".{POINTER}.{uuid.uuid4().hex}")
-    final = jvm.org.apache.hadoop.fs.Path(base, POINTER)
-    out = fs.create(tmp, True)
+    pointers = jvm.org.apache.hadoop.fs.Path(base, POINTER)
+    fs.mkdirs(pointers)
+    name = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    tmp = jvm.org.apache.hadoop.fs.Path(pointers, f".{name}.tmp")
+    final = jvm.org.apache.hadoop.fs.Path(pointers, name)
+    out = fs.create(tmp, False)
     out.write(bytearray(value.encode("utf-8")))
     out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
     if not fs.rename(tmp, final):
         raise IOError(f"could not publish pointer in {folder}")
 
 
 def read_pointer(spark: SparkSession, folder: str) -> str | None:
-    """The value of ``folder/CURRENT``, or None when nothing was published yet."""
+    """The newest published value in ``folder``, or None when nothing was published yet."""
     fs, base = _fs(spark, folder)
     jvm = spark.sparkContext._jvm
-    final = jvm.org.apache.hadoop.fs.Path(base, POINTER)
-    if not fs.exists(final):
+    pointers = jvm.org.apache.hadoop.fs.Path(base, POINTER)
+    if not fs.exists(pointers):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(pointers) if not st.getPath().getName().startswith("."))
+    if not names:
         return None
-    stream = fs.open(final)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(pointers, names[-1]))
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     value = reader.readLine()
     reader.close()
