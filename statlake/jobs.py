@@ -141,8 +141,14 @@ def sparse_player_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.sparse_player_records(canonicalize_player_records(spark, data_dir))
 
 
-def reject_retired(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.reject_retired(_tables(spark, data_dir).players)
+def reject_retired(spark: SparkSession, data_dir: str, target_root: str | None = None) -> DataFrame:
+    """Flag retired players; with ``target_root``, also write kept and rejected players apart."""
+    players = _tables(spark, data_dir).players
+    if target_root:
+        kept, rejected = C.split_retired(players)
+        run_concurrently([lambda: kept.write.mode("errorifexists").parquet(f"{target_root.rstrip('/')}/kept"),
+                          lambda: rejected.write.mode("errorifexists").parquet(f"{target_root.rstrip('/')}/rejected")])
+    return C.reject_retired(players)
 
 
 def merge_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
