@@ -34,3 +34,20 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, key) if key else df.repartition(target)
+
+
+def scan_table(spark: SparkSession, name: str, jdbc_url: str | None = None, partition_column: str | None = None,
+               lower_bound: int = 0, upper_bound: int = 0, num_partitions: int = 1,
+               properties: dict[str, str] | None = None) -> DataFrame:
+    """A whole table with its declared types: from the catalog, or over JDBC.
+
+    Over JDBC, a numeric ``partition_column`` with bounds splits the read
+    into ``num_partitions`` parallel range queries.  An unknown table raises.
+    """
+    if jdbc_url is None:
+        return spark.table(name)
+    props = dict(properties or {})
+    if partition_column:
+        return spark.read.jdbc(jdbc_url, name, column=partition_column, lowerBound=lower_bound,
+                               upperBound=upper_bound, numPartitions=num_partitions, properties=props)
+    return spark.read.jdbc(jdbc_url, name, properties=props)

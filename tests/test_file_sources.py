@@ -53,3 +53,16 @@ def test_scenario_folders(spark):
     lines = read_scenario_csv_lines(spark, root, ["preseason", "updated", "ros", "synthetic", "current"])
     rows = {(r["valuation_type"], r["position"]): r["total_budget"] for r in S.build_position_summary(lines).collect()}
     assert rows == {("preseason", "C"): 1.5, ("preseason", "SP"): None, ("ros", "1B"): None}
+
+
+def test_scan_table_reads_back_a_replica(spark, sf0001):
+    from statlake.jobs import derby_url
+    from statlake.plans import publish as W
+    from statlake.plans.model import LoadTables
+    from statlake.sources.feeds import scan_table
+
+    url = derby_url(spark)
+    t = LoadTables.from_dir(spark, sf0001)
+    counts = {r["table_name"]: r["target_rows"] for r in W.replicate_tables({"teams": t.teams}, url).collect()}
+    back = scan_table(spark, "teams", url, partition_column="team_id", lower_bound=0, upper_bound=100, num_partitions=3)
+    assert back.count() == counts["teams"] == t.teams.count()
