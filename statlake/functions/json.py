@@ -46,16 +46,6 @@ def default_if_absent(m: Column, key: str, value: Column, default: Column) -> Co
     return F.when(has_key(m, key), value).otherwise(default)
 
 
-def nonempty_object(text: Column) -> Column:
-    """Parsed map of ``text`` when it is a JSON object with at least one key, else NULL."""
-    m = json_map(text)
-    return F.when(F.size(m) > 0, m)
-
-
-def is_nonempty_object(text: Column) -> Column:
-    return F.coalesce(F.size(json_map(text)) > 0, F.lit(False))
-
-
 def truthy_json(value_json: Column) -> Column:
     """Truth of a JSON value given as strict JSON text (``to_json`` of a variant).
 
@@ -72,16 +62,6 @@ def truthy_json(value_json: Column) -> Column:
     return ~falsy
 
 
-def variant_child(v: Column, key: str) -> Column:
-    """Child ``key`` of a variant object as a variant (NULL when absent)."""
-    return F.try_variant_get(v, f"$.{key}", "variant") if _simple(key) else F.try_variant_get(v, f"$['{key}']", "variant")
-
-
-def int_text(text: Column) -> Column:
-    """Integer from JSON text that holds a JSON integer; NULL otherwise."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), try_cast(text, "bigint"))
-
-
 def as_json_array(text: Column) -> Column:
     """Wrap a lone object in brackets so an object-or-list field reads as a list."""
     t = F.trim(text)
@@ -93,9 +73,5 @@ def keys_outside(m: Column, known: Sequence[str]) -> Column:
     return F.array_sort(F.array_distinct(F.array_except(F.map_keys(m), F.array(*[F.lit(k) for k in known]))))
 
 
-def _simple(key: str) -> bool:
-    return key.replace("_", "").isalnum()
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -291,8 +291,14 @@ def cascade_delete(spark: SparkSession, data_dir: str, deleted_players: DataFram
     return counts
 
 
-def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.table_row_counts(_tables(spark, data_dir).all())
+def table_row_counts(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+    """Rows per load table; logs the total and, with ``fail``, raises when every table is empty."""
+    counts = Q.table_row_counts(_tables(spark, data_dir).all())
+    ok, total = Q.load_verdict(counts)
+    LOG.info("load tables hold %d rows in total", total)
+    if fail and not ok:
+        raise RuntimeError("every load table is empty")
+    return counts
 
 
 def smoke_check(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
