@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import to_decimal
-from ..session import run_concurrently
+from ..session import cut_lineage, run_concurrently
 from ..spec import MANIFEST, TABLES, TableSpec
 from . import summary as S
 from . import vocab
@@ -110,7 +110,7 @@ def export_frame(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def export_typed_parquet(tables: dict[str, DataFrame], export_root: str, run_id: str | None = None,
-                         max_records_per_file: int = 5_000_000) -> DataFrame:
+                         max_records_per_file: int = 1_000_000) -> DataFrame:
     """Write each table as zstd Parquet under ``export_root/run_id/table`` and publish the run.
 
     Tables are written as concurrent jobs; any failure stops the export
@@ -155,15 +155,15 @@ def _copy_files(store_root: str):
 
         filesystem, base = pafs.FileSystem.from_uri(root)
         for batch in batches:
-            keys, sizes = [], []
+            sizes = []
             for key, content in zip(batch["object_key"], batch["content"]):
                 path = f"{base}/{key}"
                 filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
                 with filesystem.open_output_stream(path) as out:
                     out.write(content)
-                keys.append(key)
                 sizes.append(filesystem.get_file_info(path).size)
-            yield pd.DataFrame({"object_key": keys, "stored_size": sizes})
+            yield pd.DataFrame({"path": batch["path"], "table_name": batch["table_name"], "object_key": batch["object_key"],
+                                "sha256": batch["sha256"], "size_bytes": batch["size_bytes"], "stored_size": sizes})
 
     return copy
 
@@ -181,9 +181,9 @@ def publish_with_manifest(spark: SparkSession, run_dir: str, tables: list[str],
                           uploaded_at: datetime | None = None) -> DataFrame:
     """Copy every exported file to the store and record one manifest row per file.
 
-    The copy runs on the executors (Arrow batches of file bytes), digests are
-    ``sha2(content, 256)`` on the JVM, and row counts come from each file's
-    own rows.  A table with no exported files is an error.  The new manifest
+    Each file is read once: its digest is ``sha2(content, 256)`` on the JVM
+    and its bytes are copied on the executors (one file per Arrow batch); row
+    counts come from each file's own rows.  A table with no exported files is an error.  The new manifest
     replaces earlier rows of the published tables and keeps the others; it is
     written as a new version and published by the pointer last.
     """
@@ -199,14 +199,27 @@ def publish_with_manifest(spark: SparkSession, run_dir: str, tables: list[str],
     if missing:
         raise FileNotFoundError(f"tables without exported files: {missing}")
     files = files.withColumn("object_key", F.concat(F.lit(key_prefix), F.col("rel")))
-    digests = files.select("path", "table_name", "object_key", F.sha2("content", 256).alias("sha256"),
-                           F.col("length").alias("size_bytes"))
-    stored = files.select("object_key", "content").mapInPandas(_copy_files(store_root), "object_key string, stored_size long")
+    staged = files.select("path", "table_name", "object_key", "content", F.sha2("content", 256).alias("sha256"),
+                          F.col("length").alias("size_bytes"))
+    stored = staged.mapInPandas(_copy_files(store_root), "path string, table_name string, object_key string, "
+                                                         "sha256 string, size_bytes long, stored_size long")
     counts = _file_row_counts(spark, run_dir, tables)
-    rows = digests.join(stored, "object_key").join(counts, "path", "left").select(
+    rows = stored.join(counts, "path", "left").select(
         "table_name", "object_key", F.lit(bucket).alias("bucket"), F.lit(endpoint).alias("endpoint"), "sha256",
         F.lit(None).cast("string").alias("etag"), "size_bytes", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
         F.lit(uploaded_at).cast("timestamp").alias("uploaded_at"))
+    # Each Arrow batch carries whole files, so send one file per batch to the copy,
+    # and run the copy exactly once by materialising the new manifest rows.
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "1")
+    try:
+        rows = cut_lineage(rows)
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
     previous = read_manifest(spark, manifest_root)
     if previous is not None:
         rows = previous.join(rows.select("bucket", "table_name").distinct(), ["bucket", "table_name"], "left_anti").unionByName(rows)
