@@ -116,10 +116,10 @@ def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[s
     Order columns may be expressions (``F.desc_nulls_last(...)``) and must make
     the order total, so the numbering is deterministic.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in groups] + [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn("_mid", F.monotonically_increasing_id())
+    # Without an explicit count, adaptive execution may merge neighbouring ranges of small data.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*keys).withColumn("_mid", F.monotonically_increasing_id())
     ranged = cut_lineage(ranged)
     part = F.shiftright("_mid", 33)
     runs = ranged.groupBy(part.alias("_part"), *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_start"))
