@@ -361,9 +361,13 @@ def load_local(spark: SparkSession, data_dir: str, season_id: int = vocab.DEFAUL
         return task
 
     kept = run_concurrently([write(n) for n in vocab.LOAD_TABLES])
-    counts = run_concurrently([offered[n].count for n in vocab.LOAD_TABLES])
+    per_table = [offered[n].select(F.lit(n).alias("table_name")) for n in vocab.LOAD_TABLES]
+    union = per_table[0]
+    for part in per_table[1:]:
+        union = union.unionByName(part)
+    counts = {r["table_name"]: r["n"] for r in union.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     W.write_pointer(spark, root, run_id)
-    rows = [(n, o, k) for n, o, k in zip(vocab.LOAD_TABLES, counts, kept)]
+    rows = [(n, counts.get(n, 0), k) for n, k in zip(vocab.LOAD_TABLES, kept)]
     return spark.createDataFrame(rows, "table_name string, offered_rows bigint, kept_rows bigint")
 
 
