@@ -123,3 +123,24 @@ def test_export_publish_verify_round_trip(spark, sf0001):
     assert all(statuses[f["object_key"]] == "ok" for f in files[3:])
     listed = {r["object_key"] for r in W.store_listing(spark, f"{base}/store/bkt", "bkt").collect()}
     assert listed == {f["object_key"] for f in files}
+
+
+def test_republishing_replaces_a_tables_manifest_rows(spark, sf0001):
+    from statlake.plans.model import LoadTables
+
+    base = tempfile.mkdtemp(prefix="republish-")
+    t = LoadTables.from_dir(spark, sf0001)
+    W.export_typed_parquet({"teams": t.teams, "leagues": t.leagues}, f"{base}/export")
+    run1 = W.current_export(spark, f"{base}/export")
+    first = W.publish_with_manifest(spark, run1, ["teams", "leagues"], f"{base}/store", "b", "e", f"{base}/manifest")
+    keys1 = {r["object_key"] for r in first.where("table_name = 'teams'").collect()}
+    W.export_typed_parquet({"teams": t.teams}, f"{base}/export")
+    run2 = W.current_export(spark, f"{base}/export")
+    assert run2 != run1
+    second = W.publish_with_manifest(spark, run2, ["teams"], f"{base}/store", "b", "e", f"{base}/manifest")
+    keys2 = {r["object_key"] for r in second.where("table_name = 'teams'").collect()}
+    assert keys2 and not keys1 & keys2
+    assert second.where("table_name = 'leagues'").count() == first.where("table_name = 'leagues'").count()
+    assert sum(r["row_count"] for r in second.where("table_name = 'teams'").collect()) == t.teams.count()
+    with pytest.raises(FileNotFoundError):
+        W.publish_with_manifest(spark, run2, ["teams", "players"], f"{base}/store", "b", "e", f"{base}/manifest")
