@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", app_name: str = "statlake", **conf:
     """Create (or reuse) a session with the job settings applied."""
     builder = SparkSession.builder.master(master).appName(app_name)
     builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     for key, value in {**SESSION_SETTINGS, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -56,18 +57,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+    """Materialise ``df`` in the shared checkpoint folder and continue from there.
 
     Used where many plans share one expensive input (the parsed feed, parent
     tables), by iterative operators so that a lost executor never replays the
     whole chain of rounds, and where values computed from one partitioning
-    (such as row positions) must stay fixed.  Unlike ``checkpoint()``, the
-    copy is columnar, so readers scan only the columns they use.
+    (such as row positions) must stay fixed.  Select the columns that are needed
+    before.  Spark removes the files when nothing refers to them any more, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/statlake-tables/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
