@@ -10,11 +10,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlake.llm import encoding, near_duplicates, overlap, quality, token_counts
+from statlake.llm import (
+    archive,
+    encoding,
+    language_model,
+    near_duplicates,
+    overlap,
+    passages,
+    quality,
+    token_counts,
+    toxicity,
+    urls,
+)
 from statlake.llm.pieces import read_definition
+from statlake.session import cut_lineage, work_folder
 
 #: Documents of more tokens do not fit a training sequence.
 SEQUENCE_TOKENS = 512
+#: Hosts and paths with a fixed verdict; the longest that fits decides.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+#: A document is reported as toxic from this score on.
+TOXIC_SCORE = 0.7
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +77,49 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_duplicates.near_duplicates(_table(spark, folder, "documents"), size=4)
     return groups.select("doc_id", F.col("n_windows").alias("n_shingles"), "component_id",
                          (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict on the address of every page.
+
+    A page's path names the document that was taken from it, so the quality
+    labels of documents tell which pages are bad.
+    """
+    pages, labels = _table(spark, folder, "pages"), _table(spark, folder, "labels")
+    document = F.regexp_extract(urls.host_and_path(F.col("url"))[1], r"/(\d{1,18})(?:\D|$)", 1)
+    labels = labels.groupBy("doc_id").agg((F.min("quality") == 0).alias("bad"))
+    known = pages.select("page_id", "url", document.try_cast("long").alias("doc_id"))
+    return urls.judge_urls(known.join(labels, "doc_id", "left"), URL_RULES)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of every document that an earlier document has as well."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from two thirds of the labelled ones."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    known = labels.where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    examples = toxicity.learn(docs.select("doc_id", "text"), known)
+    scores = toxicity.score(docs, examples)
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "evidence")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives, then read every record back through their index."""
+    target = work_folder(spark, "archives")
+    archive.write_archives(_table(spark, folder, "pages"), target)
+    index = cut_lineage(archive.index_archives(spark, target))
+    return archive.read_captures(index, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document resembles the documents labelled as good."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    good = labels.where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
+    losses = language_model.train(docs.join(good, "doc_id", "left"), F.col("good"))
+    return language_model.score(docs, losses)

@@ -78,6 +78,14 @@ class Words:
     end: np.ndarray
     first: np.ndarray
     key: np.ndarray
+    total: np.ndarray  # running sum that keys are taken from
+
+    def beginnings(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Words of at least ``size`` bytes, and a key of their first ``size`` bytes."""
+        at = np.flatnonzero(self.end - self.start >= size)
+        start = self.start[at]
+        key = (self.total[start + size] - self.total[start]) * power_tables(len(self.data))[1][start]
+        return at, mix(key + np.uint64(size))
 
     @property
     def counts(self) -> np.ndarray:
@@ -136,7 +144,7 @@ def split_words(texts: pa.Array, letters: np.ndarray = SPACED, lower: bool = Fal
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_KEYS[data] * up[:len(data)], out=total[1:])
     key = mix((total[end] - total[start]) * down[start])
-    return Words(data, bounds, start, end, np.searchsorted(start, bounds), key)
+    return Words(data, bounds, start, end, np.searchsorted(start, bounds), key, total)
 
 
 def in_chunks(batch: pa.RecordBatch, column: str = "text", limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
