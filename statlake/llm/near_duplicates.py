@@ -32,6 +32,19 @@ LEAST_ESTIMATE = 0.4
 TILE, COLUMNS = 512, 8192
 
 
+def _window_lists(texts: pa.Array, size: int) -> pa.ListArray:
+    """The sorted set of word windows of each text, as 64-bit keys."""
+    words = split_words(texts, lower=True)
+    at, key = words.windows(size, whole_if_shorter=True)
+    owner, key = words.doc[at], key.view(np.int64)
+    order = np.lexsort((key, owner))
+    owner, key = owner[order], key[order]
+    new = np.ones(len(key), dtype=bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (key[1:] != key[:-1])
+    ends = np.searchsorted(owner[new], np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(key[new], pa.int64()))
+
+
 def window_sets(docs: DataFrame, size: int) -> DataFrame:
     """Replace ``text`` by ``windows``, the sorted set of its ``size``-word windows as 64-bit keys.
 
@@ -43,16 +56,8 @@ def window_sets(docs: DataFrame, size: int) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in in_chunks(batch):
-                words = split_words(part["text"], lower=True)
-                at, key = words.windows(size, whole_if_shorter=True)
-                owner, key = words.doc[at], key.view(np.int64)
-                order = np.lexsort((key, owner))
-                owner, key = owner[order], key[order]
-                new = np.ones(len(key), dtype=bool)
-                new[1:] = (owner[1:] != owner[:-1]) | (key[1:] != key[:-1])
-                ends = np.searchsorted(owner[new], np.arange(part.num_rows + 1))
-                windows = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(key[new], pa.int64()))
-                yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), windows], [*kept, "windows"])
+                yield pa.RecordBatch.from_arrays(
+                    [*(part[c] for c in kept), _window_lists(part["text"], size)], [*kept, "windows"])
 
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.select(kept).schema)
     return docs.mapInArrow(collect, f"{fields}windows array<long>")
@@ -63,17 +68,17 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            windows = batch["windows"]
-            values, ends = windows.values.to_numpy(), windows.offsets.to_numpy()
-            sets = [values[a:b] for a, b in zip(ends, ends[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(map(len, sets), pa.int64()),
-                 pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                 pa.array([s[:SKETCH] for s in sets], pa.list_(pa.int64()))],
-                ["doc_id", "n_windows", "set_key", "sketch"])
-
-    return window_sets(docs, size).mapInArrow(
-        reduce, "doc_id long, n_windows long, set_key binary, sketch array<long>")
+            for part in in_chunks(batch):
+                windows = _window_lists(part["text"], size)
+                values, ends = windows.values.to_numpy(), windows.offsets.to_numpy()
+                sets = [values[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+                keys = [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()),
+                     pa.array([s[:SKETCH] for s in sets], pa.list_(pa.int64()))],
+                    ["doc_id", "n_windows", "set_key", "sketch"])
+
+    return docs.mapInArrow(reduce, "doc_id long, n_windows long, set_key binary, sketch array<long>")
 
 
 def _families(sketches: DataFrame) -> DataFrame:

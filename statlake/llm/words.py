@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text handled at once; a single longer document is handled on its own.
-CHUNK_BYTES = 4 << 20
+#: Text handled at once (work arrays take some forty times as much); a longer document is handled on its own.
+CHUNK_BYTES = 1 << 20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
