@@ -43,7 +43,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the text that they decode to."""
     definition = read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return encoding.decode(encoding.encode(docs, definition), definition)
+    return encoding.encode(docs, definition, encoding.decoded(definition))
 
 
 def _without(docs: DataFrame, spans: DataFrame) -> DataFrame:

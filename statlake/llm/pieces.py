@@ -25,9 +25,8 @@ _LETTER, _NUMBER, _WHITE, _SPECIAL = 1, 2, 3, 4  # any other sign is 0
 def _classes() -> np.ndarray:
     """The class of every code point."""
     table = np.zeros(0x110000, dtype=np.uint8)
-    points = [*range(0xD800), *range(0xE000, 0x110000)]
-    everything = "".join(map(chr, points))
-    points = np.array(points)
+    points = np.concatenate([np.arange(0xD800), np.arange(0xE000, 0x110000)])  # all but surrogates
+    everything = points.astype("<u4").tobytes().decode("utf-32-le")
     for value, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_WHITE, r"\p{White_Space}+")):
         for run in regex.finditer(pattern, everything):
             table[points[run.start():run.end()]] = value

@@ -51,10 +51,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     definition = _tokenizer(tokenizers)
-    encoded = encoding.encode(_table(spark, folder, "documents"), definition)
-    return encoding.decode(encoded, definition).select(
-        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
-        encoding.tokens_sha256("tokens").alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+    return encoding.encode(_table(spark, folder, "documents"), definition, encoding.digested(definition))
 
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
