@@ -19,27 +19,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statlake.session import cut_lineage
 from statlake.sources.storage import open_storage
 
 #: Payloads of fewer bytes are always stored, since a reference would not be smaller.
 LEAST_SHARED_BYTES = 100
 #: Records in one archive file, and captures in one index block.
 RECORDS_PER_FILE, CAPTURES_PER_BLOCK = 2000, 3000
+#: Pairs of ids that may be sent to every task: 16 MB.
+BROADCAST_ROWS = 1_000_000
 _END = "\r\n\r\n"
 
 _CAPTURE = "address string, page_id long, file string, offset long, length long"
 
 
+def _revisits(pages: DataFrame) -> DataFrame:
+    """(page_id, first) for pages whose payload the page ``first`` has as well.
+
+    Few pages are, as a rule; then they are sent to all tasks and the payloads
+    of the others need not move.
+    """
+    shared = pages.where(F.col("n_bytes") >= LEAST_SHARED_BYTES).select("page_id", "digest")
+    firsts = shared.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    found = cut_lineage(shared.join(firsts, "digest").where("page_id != first").select("page_id", "first"))
+    return F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
+
+
 def _records(pages: DataFrame) -> DataFrame:
     """One WARC record as text for each page, without the end of the record."""
     payload = F.coalesce("html", F.lit(""))
     pages = pages.select(
         F.col("page_id").cast("long"), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "").alias("url"),
         payload.alias("payload"), F.octet_length(payload).cast("long").alias("n_bytes"), F.sha2(payload, 256).alias("digest"))
-    firsts = (pages.where(F.col("n_bytes") >= LEAST_SHARED_BYTES).groupBy("digest")
-              .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    pages = pages.join(firsts, "digest", "left")
-    revisit = F.col("page_id") != F.col("first")
+    pages = pages.join(_revisits(pages), "page_id", "left")
+    revisit = F.col("first").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"), F.lit(_END))
     lines = [
         F.lit("WARC/1.1"),
