@@ -25,8 +25,11 @@ from statlake.llm.words import ALPHANUMERIC, in_chunks, split_words
 EXAMPLES_PER_LABEL = 2500
 #: Examples in a block, blocks scored together, neighbours that vote, and bytes of the word beginnings used as terms.
 BLOCK, BLOCKS_AT_ONCE, NEIGHBOURS, BEGINNINGS = 64, 12, 7, (4, 5, 6)
-#: A term needs so many examples, and this chi-squared statistic between its presence and the label.
-LEAST_EXAMPLES, LEAST_CHI2 = 4, 15.0
+#: A term needs so many examples, this chi-squared statistic between its presence and the label, and this much of
+#: it for each example, so that slight differences between the labels' languages do not count when examples are many.
+LEAST_EXAMPLES, LEAST_CHI2, LEAST_ASSOCIATION = 4, 15.0, 0.0125
+#: Terms in a larger share of the examples tell little and are left out.
+LARGEST_SHARE = 0.25
 
 
 def _terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,7 +143,7 @@ def _index(rows: pa.Table, totals: dict[int, int]) -> Examples:
     both = np.bincount(term, weights=labels[owner], minlength=len(keys))
     spread = has * (n - has) * toxic * (n - toxic)
     chi2 = np.divide(n * (both * n - has * toxic) ** 2, spread, out=np.zeros(len(keys)), where=spread > 0)
-    chosen = (chi2 >= LEAST_CHI2) & (has >= LEAST_EXAMPLES)
+    chosen = (chi2 >= max(LEAST_CHI2, LEAST_ASSOCIATION * n)) & (has >= LEAST_EXAMPLES) & (has <= LARGEST_SHARE * n)
     place = np.cumsum(chosen) - 1
     use = chosen[term]
     owner, term, times = owner[use], place[term[use]], times[use]
