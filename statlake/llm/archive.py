@@ -19,15 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statlake.session import cut_lineage
+from statlake.llm.joins import sent_if_small
 from statlake.sources.storage import open_storage
 
 #: Payloads of fewer bytes are always stored, since a reference would not be smaller.
 LEAST_SHARED_BYTES = 100
 #: Records in one archive file, and captures in one index block.
 RECORDS_PER_FILE, CAPTURES_PER_BLOCK = 2000, 3000
-#: Pairs of ids that may be sent to every task: 16 MB.
-BROADCAST_ROWS = 1_000_000
 _END = "\r\n\r\n"
 
 _CAPTURE = "address string, page_id long, file string, offset long, length long"
@@ -41,8 +39,7 @@ def _revisits(pages: DataFrame) -> DataFrame:
     """
     shared = pages.where(F.col("n_bytes") >= LEAST_SHARED_BYTES).select("page_id", "digest")
     firsts = shared.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    found = cut_lineage(shared.join(firsts, "digest").where("page_id != first").select("page_id", "first"))
-    return F.broadcast(found) if found.count() <= BROADCAST_ROWS else found
+    return sent_if_small(shared.join(firsts, "digest").where("page_id != first").select("page_id", "first"))
 
 
 def _records(pages: DataFrame) -> DataFrame:

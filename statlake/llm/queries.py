@@ -22,6 +22,7 @@ from statlake.llm import (
     toxicity,
     urls,
 )
+from statlake.llm.joins import sent_if_small
 from statlake.llm.pieces import read_definition
 from statlake.session import cut_lineage, work_folder
 
@@ -117,6 +118,6 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much every document resembles the documents labelled as good."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    good = labels.where("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
+    good = sent_if_small(labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct())
     losses = language_model.train(docs.join(good, "doc_id", "left"), F.col("good"))
     return language_model.score(docs, losses)
