@@ -156,7 +156,8 @@ def encode(docs: DataFrame, definition: str, then: Step | None = None, buckets:
         for name, block in _blocks(batches, special):
             words, bucket, _ = _order(block.words, buckets)
             used, first = np.unique(bucket, return_index=True)
-            packed = [_pack_words(words[a:b]) for a, b in zip(first, [*first[1:], len(words)], strict=True)]
+            edges = [*first.tolist(), len(words)]
+            packed = [_pack_words(words[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([name] * len(used), pa.string()), pa.array(used, pa.int32()),
                  *(pa.array([p[i] for p in packed], pa.binary()) for i in (0, 1))],

@@ -168,7 +168,7 @@ def _index(rows: pa.Table, totals: dict[int, int]) -> Examples:
     np.maximum.at(largest, cell, weight)
     rows_of = np.arange(chosen.sum())[:, None] * blocks + np.arange(blocks + 1)[None, :]
     index = Examples(ids[order], labels[order], keys[chosen], idf, example, weight,
-                     first[rows_of], largest.reshape(-1, blocks), np.array([0.0]), np.array([0.5]))
+                     first[rows_of], largest.reshape(chosen.sum(), blocks), np.array([0.0]), np.array([0.5]))
     if not n:
         return index
     # judge each example by the others, and count each label as often as it occurs among all labelled texts
