@@ -24,6 +24,10 @@ from ..plans import vocab
 from ..sources.feeds import feed_path
 
 
+#: New files that one batch takes in.
+FILES_PER_BATCH = 1000
+
+
 class VersionedTable:
     """A table kept as immutable version folders plus a pointer to the current one."""
 
@@ -43,10 +47,11 @@ class VersionedTable:
 
 
 def feed_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A feed read as a stream of Parquet files named ``<feed>*.parquet`` arriving in ``data_dir``."""
-    schema = spark.read.parquet(feed_path(data_dir, name)).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(data_dir))
+    """A feed read as a stream from its own path: one Parquet file, or a folder where parts arrive."""
+    path = feed_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    either = f"{path[:-1]}[{path[-1]}]"  # a pattern may match a file or a folder, a plain path must be a folder
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(either)
 
 
 def _run(stream: DataFrame, merge: Callable[[DataFrame, int], None], checkpoint: str, mode: str) -> None:

@@ -35,12 +35,13 @@ def test_latest_player_docs_matches_batch_rule(spark, sf001):
 def test_latest_player_docs_restart_with_new_file(spark, sf001):
     """Stop after the first file, restart from the checkpoint when a second arrives: same answer as one run."""
     src = tempfile.mkdtemp(prefix="feed-split-")
+    os.mkdir(os.path.join(src, "player_feed.parquet"))
     table = pq.read_table(f"{sf001}/player_feed.parquet")
     half = table.num_rows // 2
-    pq.write_table(table.slice(0, half), os.path.join(src, "player_feed.parquet"))
+    pq.write_table(table.slice(0, half), os.path.join(src, "player_feed.parquet", "part-0001.parquet"))
     root = tempfile.mkdtemp(prefix="latest-restart-")
     ST.stream_latest_player_docs(spark, src, root)
-    pq.write_table(table.slice(half), os.path.join(src, "player_feed-0002.parquet"))
+    pq.write_table(table.slice(half), os.path.join(src, "player_feed.parquet", "part-0002.parquet"))
     again = {r["id_espn"]: (r["record_id"], r["feed"], r["versions"])
              for r in ST.stream_latest_player_docs(spark, src, root).collect()}
     assert again == _latest_expected(sf001)
@@ -49,7 +50,7 @@ def test_latest_player_docs_restart_with_new_file(spark, sf001):
 def test_roster_snapshots_keep_newest_doc(spark, sf001):
     root = tempfile.mkdtemp(prefix="rosters-")
     got = ST.stream_roster_snapshots(spark, sf001, root).collect()
-    newest = {}
+    newest, with_players = {}, {(r["league_id"], r["season_id"], r["team_id"]) for r in got}
     for doc_id, d, r in M.docs(sf001, "roster_feed", "roster_doc_id"):
         if not isinstance(d, dict) or not all(M.is_int(d.get(k)) for k in ("team_id", "league_id", "season_id")):
             continue
@@ -57,8 +58,8 @@ def test_roster_snapshots_keep_newest_doc(spark, sf001):
         if key not in newest or (r["pulled_at"], doc_id) > (newest[key][0], newest[key][1]):
             newest[key] = (r["pulled_at"], doc_id)
     assert {(r["league_id"], r["season_id"], r["team_id"]): r["roster_doc_id"] for r in got} == \
-        {k: v[1] for k, v in newest.items() if any(
-            (r["league_id"], r["season_id"], r["team_id"]) == k for r in got)}
+        {k: v[1] for k, v in newest.items() if k in with_players}
+    assert got and with_players
     assert len({(r["league_id"], r["season_id"], r["team_id"], r["player_id"]) for r in got}) == len(got)
 
 
