@@ -18,10 +18,10 @@ import uuid
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numbers import to_decimal
+from ..functions.numbers import finite, to_decimal
 from ..session import cut_lineage, run_concurrently
 from ..spec import MANIFEST, TABLES, TableSpec
 from . import summary as S
@@ -90,10 +90,18 @@ def _export_type(type_name: str) -> str | None:
     return None
 
 
+def _fitting_decimal(name: str) -> Column:
+    value, exact = F.col(f"`{name}`"), to_decimal(F.col(f"`{name}`"), 18, 3)
+    too_large = finite(value.cast("double")).isNotNull() & exact.isNull()
+    return F.when(too_large, F.raise_error(F.concat(F.lit(f"{name} does not fit decimal(18,3): "), value.cast("string")))
+                  .cast("decimal(18,3)")).otherwise(exact)
+
+
 def export_frame(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Columns cast to their export types: non-integer numbers as decimal(18,3).
 
-    NaN and ±Infinity become NULL and decimals round half away from zero, so
+    NaN and ±Infinity become NULL, a finite number that does not fit fails the
+    table, and decimals round half away from zero, so
     ``win_percentage`` (held at four places) rounds again to three.  JSON
     columns are already text; the position summary's measures map is
     flattened into one column per measure.
@@ -105,7 +113,7 @@ def export_frame(df: DataFrame, spec: TableSpec) -> DataFrame:
     for c in df.columns:
         declared = types.get(c, "double" if c in vocab.SUMMARY_COLUMNS else None)
         target = _export_type(declared) if declared else None
-        cols.append(to_decimal(F.col(f"`{c}`"), 18, 3).alias(c) if target else F.col(f"`{c}`"))
+        cols.append(_fitting_decimal(c).alias(c) if target else F.col(f"`{c}`"))
     return df.select(*cols)
 
 
