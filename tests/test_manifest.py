@@ -144,3 +144,14 @@ def test_republishing_replaces_a_tables_manifest_rows(spark, sf0001):
     assert sum(r["row_count"] for r in second.where("table_name = 'teams'").collect()) == t.teams.count()
     with pytest.raises(FileNotFoundError):
         W.publish_with_manifest(spark, run2, ["teams", "players"], f"{base}/store", "b", "e", f"{base}/manifest")
+
+
+def test_export_fails_on_a_number_that_does_not_fit(spark):
+    from statlake.plans.publish import export_frame
+    from statlake.spec import TABLES
+
+    name, column = next((n, c) for n, t in TABLES.items() for c, kind in t.columns if kind == "double")
+    rows = spark.createDataFrame([(1.5,), (float("nan"),), (float("inf"),)], f"`{column}` double")
+    assert [r[0] and float(r[0]) for r in export_frame(rows, TABLES[name]).collect()] == [1.5, None, None]
+    with pytest.raises(Exception, match="does not fit"):
+        export_frame(spark.createDataFrame([(1e18,)], f"`{column}` double"), TABLES[name]).collect()
