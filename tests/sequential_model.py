@@ -154,24 +154,24 @@ def _date(v):
     return None
 
 
+def nodes(value, path: tuple = ()):
+    """Every value inside a JSON document with its path: ``{"a": [5]}`` holds (), ("a",) and ("a", 0)."""
+    yield path, value
+    inner = value.items() if isinstance(value, dict) else enumerate(value) if isinstance(value, list) else ()
+    for key, child in inner:
+        yield from nodes(child, path + (key,))
+
+
+TYPE_EVIDENCE = {("stats", source, period): rank for rank, (source, period) in enumerate(
+    [("espn", k) for k, _ in ESPN] + [("fangraphs", k) for k, _ in FANGRAPHS] + [("savant", k) for k, _ in SAVANT])}
+
+
 def player_type(d: dict) -> str:
-    marker = d.get("player_type")
-    marker = marker.lower() if isinstance(marker, str) else ""
-    if marker in ("batter", "hitter"):
-        return "batter"
-    if marker == "pitcher":
-        return "pitcher"
-    stats = d.get("stats") if isinstance(d.get("stats"), dict) else {}
-    for src, periods in (("espn", ESPN), ("fangraphs", FANGRAPHS), ("savant", SAVANT)):
-        s = stats.get(src) if isinstance(stats.get(src), dict) else {}
-        for key, _ in periods:
-            v = s.get(key)
-            if isinstance(v, dict) and v:
-                if BATTER & v.keys():
-                    return "batter"
-                if PITCHER & v.keys():
-                    return "pitcher"
-    return "pitcher"
+    """The marker if it names a type, else the type of the stat key found in the earliest period."""
+    named = {"batter": "batter", "hitter": "batter", "pitcher": "pitcher"}.get(str(d.get("player_type")).lower())
+    found = [(TYPE_EVIDENCE[path[:3]], "batter" if path[3] in BATTER else "pitcher") for path, _ in nodes(d.get("stats"), ("stats",))
+             if len(path) == 4 and path[:3] in TYPE_EVIDENCE and path[3] in BATTER | PITCHER]
+    return named or min(found, default=(0, "pitcher"))[1]
 
 
 def loaded_records(data_dir: str):
@@ -350,21 +350,19 @@ def parse_iso(text):
 
 
 def slot_candidates(data_dir: str):
+    """Entries are the objects found directly in a position field or in its list."""
     for doc_id, d, _ in docs(data_dir, "roster_feed", "roster_doc_id"):
-        if not isinstance(d, dict) or not all(is_int(d.get(k)) for k in ("team_id", "league_id", "season_id")):
-            continue
-        for fpos, field in enumerate(ROSTER_FIELDS):
-            if field not in d:
-                continue
-            v = d[field]
-            entries = v if isinstance(v, list) else ([v] if v else [])
-            for epos, e in enumerate(entries):
-                if not isinstance(e, dict) or not e or not is_int(e.get("player_id")):
-                    continue
-                slot = e["lineup_slot"] if "lineup_slot" in e else field.upper()
-                if slot is None:
-                    continue
-                yield (doc_id, fpos, epos), d, e, slot
+        if isinstance(d, dict) and {type(d.get(k)) for k in ("team_id", "league_id", "season_id")} == {int}:
+            yield from document_slots(doc_id, d)
+
+
+def document_slots(doc_id: int, d: dict) -> list[tuple]:
+    found = dict(nodes(d))
+    owners = [path[:-1] for path, v in found.items() if path[-1:] == ("player_id",) and is_int(v)]
+    places = [(doc_id, ROSTER_FIELDS.index(p[0]), p[1] if p[1:] else 0, p) for p in owners
+              if p and p[0] in ROSTER_FIELDS and (len(p) == 1 or (len(p) == 2 and is_int(p[1])))]
+    slots = [(place[:3], d, found[place[3]], found.get(place[3] + ("lineup_slot",), place[3][0].upper())) for place in sorted(places)]
+    return [s for s in slots if s[3] is not None]
 
 
 def roster_slots(data_dir: str) -> dict[tuple, dict]:
@@ -415,17 +413,19 @@ def matchups(data_dir: str) -> dict[tuple, dict]:
 
 
 def matchup_categories(data_dir: str) -> dict[tuple, tuple]:
-    out = {}
-    for _, d, m in matchup_candidates(data_dir):
-        base = (d["league_id"], d["season_id"], m["matchup_id"])
-        if m.get("is_bye_week", False) is True:
-            out.setdefault(base + (m.get("team1_id"), "BYE"), (None, "BYE"))
-            continue
-        for side in ("team1", "team2"):
-            arr = m.get(f"{side}_categories")
-            for c in arr if isinstance(arr, list) else []:
-                if isinstance(c, dict) and c.get("category") is not None:
-                    v = c.get("value")
-                    out.setdefault(base + (m.get(f"{side}_id"), c["category"]),
-                                   (float(v) if is_num(v) else None, c.get("result")))
-    return out
+    """All candidate results in one list, of which the earliest per key is looked up."""
+    offered = [((d["league_id"], d["season_id"], m["matchup_id"], *result[:2]), result[2:])
+               for _, d, m in matchup_candidates(data_dir) for result in matchup_results(m)]
+    return dict(reversed(offered))
+
+
+def matchup_results(m: dict) -> list[tuple]:
+    """(team, category, value, result) of one matchup, first team first."""
+    if m.get("is_bye_week") is True:
+        return [(m.get("team1_id"), "BYE", None, "BYE")]
+    found = dict(nodes(m))
+    named = sorted(p for p, v in found.items() if len(p) == 3 and p[2] == "category" and v is not None
+                   and p[0] in ("team1_categories", "team2_categories") and is_int(p[1]))
+    values = [found.get(p[:2] + ("value",)) for p in named]
+    return [(m.get(p[0].replace("categories", "id")), found[p], float(v) if is_num(v) else None, found.get(p[:2] + ("result",)))
+            for p, v in zip(named, values)]

@@ -80,14 +80,14 @@ def test_dense_ids_and_group_numbering(spark):
 
 
 def test_decimal_rounding_half_away_from_zero(spark):
-    vals = [4.5675, 4.5674, 0.2785, -4.5675, -0.0005, float("inf"), float("-inf"), float("nan"), 0.5005]
+    vals = [4.5675, -0.0005, 71.2345, 71.23449, -8.0015, 1e-9, float("inf"), float("-inf"), float("nan")]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     got = [r[0] for r in df.select(to_decimal(F.col("v"), 18, 3)).collect()]
-    assert got == [Decimal("4.568"), Decimal("4.567"), Decimal("0.279"), Decimal("-4.568"), Decimal("-0.001"),
-                   None, None, None, Decimal("0.501")]
-    # Held at four places first, then three: 0.565476 -> 0.5655 -> 0.566.
-    twice = spark.createDataFrame([(0.565476,)], "v double").select(to_decimal(to_decimal(F.col("v"), 5, 4), 18, 3)).first()[0]
-    assert twice == Decimal("0.566")
+    assert got == [Decimal("4.568"), Decimal("-0.001"), Decimal("71.235"), Decimal("71.234"), Decimal("-8.002"),
+                   Decimal("0.000"), None, None, None]
+    # Held at four places first, then three: 0.312461 -> 0.3125 -> 0.313.
+    twice = spark.createDataFrame([(0.312461,)], "v double").select(to_decimal(to_decimal(F.col("v"), 5, 4), 18, 3)).first()[0]
+    assert twice == Decimal("0.313")
 
 
 def test_iso_timestamps(spark):
