@@ -15,6 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .plans import analysis as A
 from .plans import cleaning as C
 from .plans import league as L
 from .plans import players as P
@@ -34,8 +35,13 @@ DEFAULT_BUCKET = "statlake-exports"
 DEFAULT_ENDPOINT = "file://local-store"
 
 
-def _tables(spark: SparkSession, data_dir: str, season_id: int = vocab.DEFAULT_SEASON) -> LoadTables:
-    return LoadTables.from_dir(spark, data_dir, season_id)
+# Record payloads that a job's tables read.
+PERIODS, PROJECTIONS, VALUATIONS = ("player_type", "periods"), ("player_type", "projections"), ("valuations",)
+
+
+def _tables(spark: SparkSession, data_dir: str, season_id: int = vocab.DEFAULT_SEASON,
+            reads: tuple[str, ...] = P.PAYLOADS) -> LoadTables:
+    return LoadTables.from_dir(spark, data_dir, season_id, reads)
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,27 +52,27 @@ def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 # ---------------------------------------------------------------- load tables
 
 def build_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tables(spark, data_dir).players
+    return _tables(spark, data_dir, reads=()).players
 
 
 def build_batting_stats(spark: SparkSession, data_dir: str, season_id: int = vocab.DEFAULT_SEASON) -> DataFrame:
-    return _tables(spark, data_dir, season_id).batting
+    return _tables(spark, data_dir, season_id, reads=PERIODS).batting
 
 
 def build_pitching_stats(spark: SparkSession, data_dir: str, season_id: int = vocab.DEFAULT_SEASON) -> DataFrame:
-    return _tables(spark, data_dir, season_id).pitching
+    return _tables(spark, data_dir, season_id, reads=PERIODS).pitching
 
 
 def build_projections(spark: SparkSession, data_dir: str, season_id: int = vocab.DEFAULT_SEASON) -> DataFrame:
-    return _tables(spark, data_dir, season_id).projections
+    return _tables(spark, data_dir, season_id, reads=PROJECTIONS).projections
 
 
 def build_valuations(spark: SparkSession, data_dir: str, season_id: int = vocab.DEFAULT_SEASON) -> DataFrame:
-    return _tables(spark, data_dir, season_id).valuations
+    return _tables(spark, data_dir, season_id, reads=VALUATIONS).valuations
 
 
 def build_valuation_details(spark: SparkSession, data_dir: str, season_id: int = vocab.DEFAULT_SEASON) -> DataFrame:
-    return _tables(spark, data_dir, season_id).valuation_details
+    return _tables(spark, data_dir, season_id, reads=VALUATIONS).valuation_details
 
 
 def build_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +88,11 @@ def build_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_roster_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tables(spark, data_dir).roster_slots
+    return _tables(spark, data_dir, reads=()).roster_slots
 
 
 def build_fantasy_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tables(spark, data_dir).assignments
+    return _tables(spark, data_dir, reads=()).assignments
 
 
 def build_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,22 +110,22 @@ def build_position_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- player records
 
 def classify_player_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.classify_player_types(_tables(spark, data_dir).records)
+    return P.classify_player_types(_tables(spark, data_dir, reads=("player_type",)).records)
 
 
 def resolve_two_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.resolve_two_key_conflicts(_tables(spark, data_dir).records)
+    return P.resolve_two_key_conflicts(_tables(spark, data_dir, reads=()).records)
 
 
 def check_constraints(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
-    violations = P.check_constraints(_tables(spark, data_dir).records)
+    violations = P.check_constraints(_tables(spark, data_dir, reads=()).records)
     if fail_fast:
         P.raise_on_violations(violations, "player records")
     return violations
 
 
 def feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, reads=())
     return P.feed_conflicts(t.records, t.players)
 
 
@@ -143,7 +149,7 @@ def sparse_player_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_retired(spark: SparkSession, data_dir: str, target_root: str | None = None) -> DataFrame:
     """Flag retired players; with ``target_root``, also write kept and rejected players apart."""
-    players = _tables(spark, data_dir).players
+    players = _tables(spark, data_dir, reads=()).players
     if target_root:
         kept, rejected = C.split_retired(players)
         run_concurrently([lambda: kept.write.mode("errorifexists").parquet(f"{target_root.rstrip('/')}/kept"),
@@ -152,27 +158,27 @@ def reject_retired(spark: SparkSession, data_dir: str, target_root: str | None =
 
 
 def merge_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, reads=())
     return C.merge_enrichment(t.players, read_feed(spark, data_dir, "enrichment_feed"))
 
 
 def player_age(spark: SparkSession, data_dir: str, as_of: str = "2026-04-01") -> DataFrame:
-    return R.player_age(_tables(spark, data_dir).players, as_of)
+    return R.player_age(_tables(spark, data_dir, reads=()).players, as_of)
 
 
 def projection_field_values(spark: SparkSession, data_dir: str, path: str = "$.value") -> DataFrame:
-    return R.projection_field_values(_tables(spark, data_dir).projections, path)
+    return R.projection_field_values(_tables(spark, data_dir, reads=PROJECTIONS).projections, path)
 
 
 # ---------------------------------------------------------------- reports
 
 def top_hitters(spark: SparkSession, data_dir: str, stat_period: str = R.CURRENT) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, reads=PERIODS)
     return R.top_hitters(t.batting, t.players, stat_period)
 
 
 def top_pitchers(spark: SparkSession, data_dir: str, stat_period: str = R.CURRENT) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, reads=PERIODS)
     return R.top_pitchers(t.pitching, t.players, stat_period)
 
 
@@ -182,13 +188,13 @@ def top_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hitters_over_threshold(spark: SparkSession, data_dir: str, stat_period: str = R.CURRENT,
                            threshold: float = 30, limit: int | None = None) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, reads=PERIODS)
     return R.hitters_over_threshold(t.batting, t.players, stat_period, threshold, limit)
 
 
 def top_home_run_hitters_nested(spark: SparkSession, data_dir: str, stat_period: str = R.CURRENT,
                                 threshold: float = 30) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, reads=PERIODS)
     return R.top_home_run_hitters_nested(t.batting, t.players, stat_period, threshold)
 
 
@@ -205,53 +211,53 @@ def league_standings(spark: SparkSession, data_dir: str, league_id: int | None =
 def players_by_pro_team(spark: SparkSession, data_dir: str, pro_team: str | None = None,
                         stat_period: str = R.CURRENT) -> DataFrame:
     """Ten players of one professional team; without a team, the alphabetically first one."""
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, reads=PERIODS + VALUATIONS)
     if pro_team is None:
         pro_team = t.players.where(F.col("pro_team").isNotNull()).agg(F.min("pro_team")).first()[0] or ""
     return R.players_by_pro_team(t.players, t.batting, t.pitching, t.valuations, pro_team, stat_period)
 
 
 def player_current_stats(spark: SparkSession, data_dir: str, stat_period: str = R.CURRENT) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, reads=PERIODS + VALUATIONS)
     return R.player_current_stats(t.players, t.batting, t.valuations, stat_period)
 
 
 def player_profile(spark: SparkSession, data_dir: str, stat_period: str = R.CURRENT) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, reads=PERIODS + VALUATIONS)
     return R.player_profile(t.players, t.batting, t.pitching, t.valuations, t.assignments, t.teams, stat_period)
 
 
 def team_roster_view(spark: SparkSession, data_dir: str, stat_period: str = R.CURRENT) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, reads=PERIODS)
     return R.team_roster_view(t.teams, t.roster_slots, t.players, t.batting, t.pitching, stat_period)
 
 
 def stat_leaders(spark: SparkSession, data_dir: str, stat_period: str = R.CURRENT, n: int = 10) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, reads=PERIODS)
     return R.stat_leaders(t.batting, t.pitching, stat_period, n)
 
 
 def positional_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.positional_rankings(_tables(spark, data_dir).valuations)
+    return R.positional_rankings(_tables(spark, data_dir, reads=VALUATIONS).valuations)
 
 
 def team_category_totals(spark: SparkSession, data_dir: str, stat_period: str = R.CURRENT) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, reads=PERIODS)
     return R.team_category_totals(t.teams, t.roster_slots, t.batting, t.pitching, stat_period)
 
 
 def position_averages(spark: SparkSession, data_dir: str, stat_period: str = R.CURRENT) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, reads=PERIODS)
     return R.position_averages(t.players, t.batting, t.pitching, stat_period)
 
 
 def stat_quantiles_by_position(spark: SparkSession, data_dir: str, stat_period: str = R.CURRENT) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, reads=PERIODS)
     return R.stat_quantiles_by_position(t.players, t.batting, t.pitching, stat_period)
 
 
 def fantasy_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, reads=PERIODS)
     return R.fantasy_points(t.batting, t.pitching)
 
 
@@ -259,41 +265,78 @@ def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.head_to_head_records(_tables(spark, data_dir).matchups)
 
 
+def all_play_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return A.all_play_standings(t.matchup_categories, t.matchups, t.scoring_categories)
+
+
+def free_agents(spark: SparkSession, data_dir: str, valuation_type: str = "current",
+                season_id: int = vocab.DEFAULT_SEASON, n: int = 10) -> DataFrame:
+    t = _tables(spark, data_dir, season_id, reads=VALUATIONS)
+    return A.free_agents(t.leagues, t.valuations, t.assignments, t.players, valuation_type, season_id, n)
+
+
+def player_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.player_history(_feed(spark, data_dir, "player_feed"))
+
+
+def roster_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.roster_moves(_feed(spark, data_dir, "roster_feed"))
+
+
+def projection_accuracy(spark: SparkSession, data_dir: str, actual_period: str = R.CURRENT) -> DataFrame:
+    t = _tables(spark, data_dir, reads=PERIODS + PROJECTIONS)
+    return A.projection_accuracy(t.batting, t.pitching, t.projections, actual_period)
+
+
+def explain_dollar_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir, reads=VALUATIONS)
+    return A.explain_dollar_values(t.valuation_details, t.valuations, t.feeds.summary_csv_lines)
+
+
+def match_unpaired_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.match_unpaired_ids(read_feed(spark, data_dir, "enrichment_feed"), _tables(spark, data_dir, reads=()).players)
+
+
 # ---------------------------------------------------------------- checks
 
+def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.load_rejects(_tables(spark, data_dir, reads=VALUATIONS))
+
+
 def detect_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Feeds.read(spark, data_dir)
     configure(spark)
     return L.detect_key_drift(f.league_feed, f.schedule_feed, f.roster_feed)
 
 
-def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.check_schema(_tables(spark, data_dir))
+def check_schema(spark: SparkSession, data_dir: str, targets: dict[str, list[str]] | None = None) -> DataFrame:
+    return Q.check_schema(_tables(spark, data_dir).feeds, targets)
 
 
 def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.find_orphans(_tables(spark, data_dir))
+    return Q.find_orphans(_tables(spark, data_dir).prepare())
 
 
 def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.quality_counts(_tables(spark, data_dir))
+    return Q.quality_counts(_tables(spark, data_dir, reads=PERIODS))
 
 
 def check_coverage(spark: SparkSession, data_dir: str, column: str = "valuation_type",
                    expected: list[str] | None = None) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir, reads=VALUATIONS)
     return Q.check_coverage(t.valuations, column, vocab.SCENARIOS if expected is None else expected)
 
 
 def cascade_delete(spark: SparkSession, data_dir: str, deleted_players: DataFrame | None = None,
                    deleted_leagues: DataFrame | None = None) -> DataFrame:
-    _, counts = Q.cascade_delete(_tables(spark, data_dir), deleted_players, deleted_leagues)
+    _, counts = Q.cascade_delete(_tables(spark, data_dir).prepare(), deleted_players, deleted_leagues)
     return counts
 
 
 def table_row_counts(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
     """Rows per load table; logs the total and, with ``fail``, raises when every table is empty."""
-    counts = Q.table_row_counts(_tables(spark, data_dir).all())
+    counts = Q.table_row_counts(_tables(spark, data_dir).prepare().all()).persist()  # also read for the verdict
     ok, total = Q.load_verdict(counts)
     LOG.info("load tables hold %d rows in total", total)
     if fail and not ok:
@@ -302,7 +345,7 @@ def table_row_counts(spark: SparkSession, data_dir: str, fail: bool = False) ->
 
 
 def smoke_check(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
-    failures = Q.smoke_check(_tables(spark, data_dir))
+    failures = Q.smoke_check(_tables(spark, data_dir).prepare())
     if fail and not failures.isEmpty():
         raise RuntimeError("smoke check failed")
     return failures
@@ -337,21 +380,30 @@ def load_local(spark: SparkSession, data_dir: str, season_id: int = vocab.DEFAUL
                target_root: str | None = None) -> DataFrame:
     """Full refresh: check feeds and schemas, build and write all fourteen tables as one run.
 
-    Unknown feed keys are reported as warnings and a loader column missing from
-    its table stops the load before anything is written.  Tables are written
-    with ``created_at``/``updated_at`` stamped with one run time into a fresh
-    run folder, as concurrent jobs; the run is published by its pointer only
-    after every table was written.  Returns offered and kept rows per table.
+    See :func:`load_feeds`.  Returns offered and kept rows per table.
+    """
+    return load_feeds(spark, _tables(spark, data_dir, season_id), (target_root or work_folder(spark, "load")).rstrip("/"))
+
+
+def load_feeds(spark: SparkSession, t: LoadTables, root: str) -> DataFrame:
+    """Write the load tables of given feeds as one run below ``root``.
+
+    A loader column missing from its table stops the load before any table is
+    built.  Tables are written with ``created_at``/``updated_at`` stamped with one
+    run time into a fresh run folder, as concurrent jobs.  Next to them the run
+    holds ``key_drift`` (feed keys the loader does not know) and ``rejects``
+    (what was dropped as invalid, with reasons).  The run is published by its
+    pointer only after everything was written.
     """
-    t = _tables(spark, data_dir, season_id).prepare()
-    drift = L.detect_key_drift(t.feeds.league_feed, t.feeds.schedule_feed, t.feeds.roster_feed).collect()
-    for row in drift:
-        LOG.warning("unknown keys in %s at %s level: %s", row["file_name"], row["level"], row["unknown_keys"])
-    Q.raise_on_fatal_schema(Q.check_schema(t))
-    root = (target_root or work_folder(spark, "load")).rstrip("/")
+    Q.raise_on_fatal_schema(Q.check_schema(t.feeds))
     run_id = W.new_run_id()
+    drift_path = f"{root}/{run_id}/key_drift"
+    L.detect_key_drift(t.feeds.league_feed, t.feeds.schedule_feed, t.feeds.roster_feed).write.parquet(drift_path)
+    unknown = spark.read.parquet(drift_path).count()
+    if unknown:
+        LOG.warning("%d feed files hold unknown keys, listed in %s", unknown, drift_path)
+    t.prepare()
     run_ts = datetime.now(timezone.utc).replace(tzinfo=None)
-    offered = t.offered()
 
     def write(name: str):
         def task():
@@ -360,14 +412,12 @@ def load_local(spark: SparkSession, data_dir: str, season_id: int = vocab.DEFAUL
             return spark.read.parquet(location).count()
         return task
 
-    kept = run_concurrently([write(n) for n in vocab.LOAD_TABLES])
-    per_table = [offered[n].select(F.lit(n).alias("table_name")) for n in vocab.LOAD_TABLES]
-    union = per_table[0]
-    for part in per_table[1:]:
-        union = union.unionByName(part)
-    counts = {r["table_name"]: r["n"] for r in union.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    *kept, offered, _ = run_concurrently([
+        *[write(n) for n in vocab.LOAD_TABLES],
+        lambda: {r["table_name"]: r["offered_rows"] for r in t.offered().collect()},  # one row per table
+        lambda: Q.load_rejects(t).write.parquet(f"{root}/{run_id}/rejects")])
     W.write_pointer(spark, root, run_id)
-    rows = [(n, counts.get(n, 0), k) for n, k in zip(vocab.LOAD_TABLES, kept)]
+    rows = [(n, offered[n], k) for n, k in zip(vocab.LOAD_TABLES, kept)]
     return spark.createDataFrame(rows, "table_name string, offered_rows bigint, kept_rows bigint")
 
 
@@ -435,7 +485,7 @@ def derby_url(spark: SparkSession) -> str:
 
 def replicate_tables(spark: SparkSession, data_dir: str, jdbc_url: str | None = None) -> DataFrame:
     """Replace the remote tables (manifest included) with the load tables and current manifest."""
-    t = _tables(spark, data_dir)
+    t = _tables(spark, data_dir).prepare()
     tables = dict(t.all())
     tables["parquet_artifacts"] = W.current_manifest(read_feed(spark, data_dir, "manifest_log"))
     return W.replicate_tables(tables, jdbc_url or derby_url(spark))
@@ -483,4 +533,4 @@ def stream_stat_upserts(spark: SparkSession, data_dir: str, state_root: str | No
     """Stream the stat tables, then keep the rows of players the players table holds."""
     configure(spark)
     state = ST.stream_stat_upserts(spark, data_dir, state_root or work_folder(spark, "stat-upserts"), season_id)
-    return ST.stat_upsert_rows(state, _tables(spark, data_dir, season_id).players)
+    return ST.stat_upsert_rows(state, _tables(spark, data_dir, season_id, reads=()).players)

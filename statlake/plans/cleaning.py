@@ -1,13 +1,17 @@
 """Table-wide record cleaning: canonical player records, retired players, enrichment merge.
 
 These run over the player feed (or the players table) as column expressions;
-nothing is done row by row in Python.
+only the reduction of names to plain letters needs Python, in Arrow batches.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions.json import get, has_key, json_map
 from ..functions.cast import try_cast
@@ -133,3 +137,32 @@ def merge_enrichment(players: DataFrame, enrichment: DataFrame) -> DataFrame:
         e["name"].alias("name_nonascii"),
         F.when(blank_ascii, F.coalesce(e["ascii_name"], F.col("name_ascii"))).otherwise(F.col("name_ascii")).alias("name_ascii"),
     )
+
+
+@F.pandas_udf(StringType())
+def reduced_name(names: pd.Series) -> pd.Series:
+    """Letters and digits of a name, lower-cased and without accents; NULL when none are left."""
+    def reduce(name: str) -> str:
+        return "".join(c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c)[0] == "L"
+                       or unicodedata.category(c) == "Nd").lower()
+    return names.map(lambda name: (reduce(name) or None) if name else None)
+
+
+def match_unpaired_ids(enrichment: DataFrame, players: DataFrame) -> DataFrame:
+    """The player behind each second-source record that came without a player id.
+
+    The MLB id, the source's own id and the name are tried in this order, and the
+    first that fits exactly one player decides.  Each rule joins a table with one
+    row per id or name, so its size follows the players, not the matches.
+    """
+    rows = enrichment.where(F.col("id_espn").isNull()).select("playerid", "xmlbam_id", "name").distinct()
+    rows = rows.withColumn("name_key", reduced_name("name"))
+    rules = [("xmlbam", "xmlbam_id", F.col("id_xmlbam")), ("playerid", "playerid", F.col("id_fangraphs")),
+             ("name", "name_key", reduced_name("name"))]
+    for rule, column, value in rules:
+        only = players.select("id_espn", value.alias(column)).where(F.col(column).isNotNull()).groupBy(column).agg(
+            F.min("id_espn").alias(f"_{rule}"), F.count(F.lit(1)).alias("_n")).where("_n = 1").drop("_n")
+        rows = rows.join(only, column, "left")
+    found = [F.col(f"_{rule}") for rule, _, _ in rules]
+    matched_by = F.coalesce(*[F.when(c.isNotNull(), F.lit(rule)) for c, (rule, _, _) in zip(found, rules)])
+    return rows.select("playerid", "xmlbam_id", "name", F.coalesce(*found).alias("id_espn"), matched_by.alias("matched_by"))

@@ -60,17 +60,12 @@ KNOWN_ROSTER_PLAYER_KEYS = ["player_id", "name", "first_name", "last_name", "pro
 # ---------------------------------------------------------------- leagues
 
 def league_docs(league_feed: DataFrame) -> DataFrame:
-    """League documents with integer ids (the rest are quarantined)."""
+    """League documents with integer ids (a load lists the rest as rejects)."""
     parsed = league_feed.select("league_doc_id", "file_name", json_map("doc").alias("m"),
                                 typed_fields("doc", LEAGUE_SCALARS).alias("t"))
     return parsed.where(F.col("m").isNotNull() & F.col("t.league_id").isNotNull() & F.col("t.season_id").isNotNull())
 
 
-def league_quarantine(league_feed: DataFrame) -> DataFrame:
-    """League documents without integer league_id and season_id."""
-    return league_feed.join(league_docs(league_feed).select("league_doc_id"), "league_doc_id", "left_anti")
-
-
 def build_leagues(league_feed: DataFrame) -> DataFrame:
     """One row per league: the first arrival wins; games-started limits flattened."""
     docs = league_docs(league_feed)
@@ -89,8 +84,8 @@ def build_leagues(league_feed: DataFrame) -> DataFrame:
     return keep_first(rows, ["league_id"], ["league_doc_id"], keys_not_null=True).drop("league_doc_id")
 
 
-def scoring_category_candidates(league_feed: DataFrame) -> DataFrame:
-    """Every category element with integer stat_id and a name, from every league document."""
+def category_elements(league_feed: DataFrame) -> DataFrame:
+    """Every scoring category element of every league document; ``valid`` ones have an integer stat_id and a name."""
     docs = league_docs(league_feed)
     types = docs.select("league_doc_id", F.col("t.league_id").alias("league_id"), F.col("t.season_id").alias("season_id"),
                         F.posexplode(json_map(get(F.col("m"), "scoring_categories"))).alias("type_pos", "stat_type", "cats_text"))
@@ -102,9 +97,14 @@ def scoring_category_candidates(league_feed: DataFrame) -> DataFrame:
         "league_doc_id", "type_pos", "league_id", "season_id", "stat_type",
         ct["stat_id"].alias("stat_id"), ct["name"].alias("name"),
         default_if_absent(cm, "is_reverse", ct["is_reverse"], F.lit(False)).alias("is_reverse"),
-        F.col("sort_order").cast("int").alias("sort_order"),
+        F.col("sort_order").cast("int").alias("sort_order"), cm.isNotNull().alias("valid"),
     )
-    return rows.where(cm.isNotNull() & F.col("stat_id").isNotNull() & F.col("name").isNotNull())
+    return rows.withColumn("valid", F.col("valid") & F.col("stat_id").isNotNull() & F.col("name").isNotNull())
+
+
+def scoring_category_candidates(league_feed: DataFrame) -> DataFrame:
+    """Every valid category element, repeated ones included."""
+    return category_elements(league_feed).where("valid").drop("valid")
 
 
 def build_scoring_categories(league_feed: DataFrame) -> DataFrame:
@@ -166,11 +166,10 @@ def build_teams(roster_feed: DataFrame, leagues: DataFrame) -> DataFrame:
         "acquisitions", "drops", "trades", "waiver_rank")
 
 
-def roster_entries(roster_feed: DataFrame) -> DataFrame:
-    """Every non-empty entry object of the eleven position fields, in reading order.
+def roster_elements(roster_feed: DataFrame) -> DataFrame:
+    """Everything the eleven position fields hold, in reading order, as raw text.
 
-    A field may hold one entry object or a list; absent, null, ``{}`` and
-    ``[]`` fields and null or empty entries give nothing.
+    A field may hold one entry object or a list; absent, null and ``[]`` fields give nothing.
     """
     docs = roster_docs(roster_feed)
     fields = F.array(*[
@@ -181,12 +180,15 @@ def roster_entries(roster_feed: DataFrame) -> DataFrame:
                             F.col("t.league_id").alias("league_id"), F.col("t.season_id").alias("season_id"),
                             F.col("t.team_id").alias("team_id"), F.inline(fields))
     per_field = per_field.where(F.col("field_text").isNotNull())
-    entries = per_field.select(
+    return per_field.select(
         "roster_doc_id", "file_name", "pulled_at", "league_id", "season_id", "team_id", "field_pos", "field",
         F.posexplode(F.from_json(as_json_array(F.col("field_text")), "array<string>")).alias("entry_pos", "entry_text"),
     )
-    em = json_map(F.col("entry_text"))
-    return entries.withColumn("em", em).where(F.coalesce(F.size("em") > 0, F.lit(False)))
+
+
+def roster_entries(roster_feed: DataFrame) -> DataFrame:
+    """Every non-empty entry object of the position fields, in reading order."""
+    return roster_elements(roster_feed).withColumn("em", json_map(F.col("entry_text"))).where(F.coalesce(F.size("em") > 0, F.lit(False)))
 
 
 SLOT_KEY = ["league_id", "team_id", "player_id", "season_id"]
@@ -196,7 +198,7 @@ SLOT_ORDER = ["roster_doc_id", "field_pos", "entry_pos"]
 def slot_candidates(roster_feed: DataFrame) -> DataFrame:
     """Slot rows of every roster entry with an integer player_id, before any filter.
 
-    An entry whose lineup_slot is an explicit null is quarantined here.
+    An entry whose lineup_slot is an explicit null is left out.
     """
     entries = roster_entries(roster_feed)
     e = typed_fields(F.col("entry_text"), ENTRY_FIELDS)
@@ -212,7 +214,8 @@ def slot_candidates(roster_feed: DataFrame) -> DataFrame:
     return rows.where(F.col("player_id").isNotNull() & F.col("lineup_slot").isNotNull())
 
 
-def _existing(rows: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
+def existing(rows: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
+    """Rows whose team and player both exist."""
     rows = rows.join(teams.select(*TEAM_KEY), TEAM_KEY, "left_semi")
     return rows.join(players.select(F.col("id_espn").alias("player_id")), "player_id", "left_semi")
 
@@ -220,7 +223,7 @@ def _existing(rows: DataFrame, teams: DataFrame, players: DataFrame) -> DataFram
 def build_roster_slots(roster_feed: DataFrame, teams: DataFrame, players: DataFrame) -> DataFrame:
     """Roster slots: first arrival per (league, team, player, season); orphans dropped."""
     kept = keep_first(slot_candidates(roster_feed), SLOT_KEY, SLOT_ORDER, keys_not_null=True)
-    kept = _existing(kept, teams, players)
+    kept = existing(kept, teams, players)
     return kept.select(*SLOT_KEY, "lineup_slot", "acquisition_type", "acquisition_date", "keeper_value",
                        "eligible_date_by_position")
 
@@ -234,7 +237,7 @@ def build_fantasy_assignments(roster_feed: DataFrame, teams: DataFrame, players:
     """
     cands = slot_candidates(roster_feed).select(*SLOT_ORDER, "player_id", "league_id", "season_id", "team_id", "keeper_value")
     per_team = keep_first(cands, ["player_id", "league_id", "season_id", "team_id"], SLOT_ORDER, keys_not_null=True)
-    per_team = _existing(per_team, teams, players)
+    per_team = existing(per_team, teams, players)
     kept = keep_first(per_team, ["player_id", "league_id", "season_id"], SLOT_ORDER, keys_not_null=True)
     return kept.select("player_id", "league_id", "season_id", "team_id",
                        F.col("keeper_value").alias("draft_value"),
@@ -246,8 +249,8 @@ def build_fantasy_assignments(roster_feed: DataFrame, teams: DataFrame, players:
 MATCHUP_KEY = ["league_id", "season_id", "matchup_id"]
 
 
-def matchup_candidates(schedule_feed: DataFrame) -> DataFrame:
-    """Every matchup element with integer ids, league and season copied down."""
+def matchup_elements(schedule_feed: DataFrame) -> DataFrame:
+    """Every matchup element, league and season copied down; ``valid`` ones have integer ids."""
     parsed = schedule_feed.select("schedule_doc_id", "file_name", json_map("doc").alias("m"),
                                   typed_fields("doc", SCHEDULE_IDS).alias("t"))
     docs = parsed.where(F.col("m").isNotNull() & F.col("t.league_id").isNotNull() & F.col("t.season_id").isNotNull())
@@ -271,7 +274,12 @@ def matchup_candidates(schedule_feed: DataFrame) -> DataFrame:
         g2["value"].alias("team2_gs_value"), g2["limit_exceeded"].alias("team2_gs_limit_exceeded"),
         g2["exceeded_on_scoring_period"].alias("team2_gs_exceeded_period"),
     )
-    return rows.where(mm.isNotNull() & F.col("matchup_id").isNotNull() & F.col("period_id").isNotNull())
+    return rows.withColumn("valid", F.col("mm").isNotNull() & F.col("matchup_id").isNotNull() & F.col("period_id").isNotNull())
+
+
+def matchup_candidates(schedule_feed: DataFrame) -> DataFrame:
+    """Every valid matchup element, repeated ones included."""
+    return matchup_elements(schedule_feed).where("valid").drop("valid")
 
 
 MATCHUP_COLUMNS = ["league_id", "season_id", "matchup_id", "period_id", "is_playoff", "is_bye_week",

@@ -8,6 +8,7 @@ shared checkpoint folder, so the feed is parsed for them only once per run.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +39,22 @@ class Feeds:
 
 @dataclass
 class LoadTables:
-    """Lazily built load tables; ``season_id`` applies to player-derived rows."""
+    """Lazily built load tables; ``season_id`` applies to player-derived rows.
+
+    ``reads`` names the record payloads (of ``players.PAYLOADS``) that the tables
+    to be built read.  The others are neither parsed nor stored.
+    """
 
     feeds: Feeds
     season_id: int = vocab.DEFAULT_SEASON
+    reads: tuple[str, ...] = P.PAYLOADS
     _cache: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, data_dir: str, season_id: int = vocab.DEFAULT_SEASON) -> "LoadTables":
+    def from_dir(cls, spark: SparkSession, data_dir: str, season_id: int = vocab.DEFAULT_SEASON,
+                 reads: tuple[str, ...] = P.PAYLOADS) -> "LoadTables":
         configure(spark)
-        return cls(Feeds.read(spark, data_dir), season_id)
+        return cls(Feeds.read(spark, data_dir), season_id, reads)
 
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._cache:
@@ -56,8 +63,10 @@ class LoadTables:
 
     @property
     def records(self) -> DataFrame:
-        """The player feed parsed once (see :func:`parse_player_feed`), materialised."""
-        return self._get("records", lambda: cut_lineage(P.parse_player_feed(spread(self.feeds.player_feed, "record_id"))))
+        """The player feed parsed once (see :func:`parse_player_feed`), materialised with the payloads read."""
+        unread = set(P.PAYLOADS) - set(self.reads)
+        return self._get("records", lambda: cut_lineage(
+            P.parse_player_feed(spread(self.feeds.player_feed, "record_id")).drop(*unread)))
 
     @property
     def players(self) -> DataFrame:
@@ -138,28 +147,40 @@ class LoadTables:
     def all(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in vocab.LOAD_TABLES}
 
-    def offered(self) -> dict[str, DataFrame]:
-        """Candidate rows each table is offered, repeated keys included (before dedup and filters)."""
+    def offered(self) -> DataFrame:
+        """How many candidate rows each table is offered, repeated keys included.
+
+        Rows of players and teams that do not exist are no candidates where the
+        table excludes them.  Counts per player come before the join with the
+        players, so a player with many rows adds one row to it.
+        """
         f = self.feeds
         players = self.players.select(F.col("id_espn").alias("player_id"))
         recs = self.records
-        periods = P.period_rows(recs, self.season_id).join(players, "player_id", "left_semi")
-        vals = P.valuation_candidates(recs, self.season_id).join(players, "player_id", "left_semi")
-        details = P.valuation_detail_candidates(recs, self.season_id).join(players, "player_id", "left_semi")
+        periods = P.period_rows(recs, self.season_id)
         slots = L.slot_candidates(f.roster_feed)
-        return {
+        rows = F.count(F.lit(1)).alias("rows")
+
+        def of_players(cands: DataFrame) -> DataFrame:
+            return cands.groupBy("player_id").agg(rows).join(players, "player_id", "left_semi")
+
+        owned = slots.groupBy("player_id", *L.TEAM_KEY).agg(rows)
+        counted = {
             "players": P.player_candidates(recs),
-            "player_stats_batting": periods.where(F.col("player_type") == "batter"),
-            "player_stats_pitching": periods.where(F.col("player_type") != "batter"),
-            "player_projections": P.projection_candidates(recs, self.season_id).join(players, "player_id", "left_semi"),
-            "player_valuations": vals,
-            "player_valuation_details": details,
+            "player_stats_batting": of_players(periods.where(F.col("player_type") == "batter")),
+            "player_stats_pitching": of_players(periods.where(F.col("player_type") != "batter")),
+            "player_projections": of_players(P.projection_candidates(recs, self.season_id)),
+            "player_valuations": of_players(P.valuation_candidates(recs, self.season_id)),
+            "player_valuation_details": of_players(P.valuation_detail_candidates(recs, self.season_id)),
             "leagues": L.league_docs(f.league_feed),
             "league_scoring_categories": L.scoring_category_candidates(f.league_feed),
             "teams": L.team_candidates(f.roster_feed).join(self.leagues.select("league_id"), "league_id", "left_semi"),
             "roster_slots": slots,
-            "player_fantasy_assignments": slots,
+            "player_fantasy_assignments": L.existing(owned, self.teams, self.players),
             "matchups": L.matchup_candidates(f.schedule_feed),
             "matchup_categories": L.matchup_category_candidates(f.schedule_feed),
             "position_summary": S.summary_rows(f.summary_csv_lines),
         }
+        totals = [df.agg((F.sum("rows") if "rows" in df.columns else F.count(F.lit(1))).alias("n")).select(
+            F.lit(name).alias("table_name"), F.coalesce("n", F.lit(0)).alias("offered_rows")) for name, df in counted.items()]
+        return reduce(DataFrame.unionByName, totals)

@@ -48,6 +48,9 @@ PLAYER_COLUMNS = [
     "debut_year", "injury_status", "status", "injured", "active", "jersey",
 ]
 
+# Columns of a parsed record beside its identity, constraint violations and player fields.
+PAYLOADS = ("player_type", "periods", "projections", "valuations")
+
 VALUATION_ENTRY = "struct<primary_position:string,tier:string,total_z:double,total_dollars:double>"
 
 

@@ -48,13 +48,14 @@ def summary_rows(summary_lines: DataFrame, scenarios: list[str] | None = None) -
     lines = summary_lines.where(F.col("scenario").isin(*scenarios))
     headers = lines.where(F.col("line_no") == 0).select("file_name", csv_cells(F.col("line")).alias("header"))
     body = lines.where((F.col("line_no") > 0) & (F.col("line") != "")).select(
-        "file_name", "line_no", F.col("scenario").alias("valuation_type"), csv_cells(F.col("line")).alias("cells"))
+        "file_name", "line_no", "line_id", F.col("scenario").alias("valuation_type"), csv_cells(F.col("line")).alias("cells"))
     rows = body.join(headers, "file_name").select(
-        "file_name", "line_no", "valuation_type", header_map(F.col("header"), F.col("cells")).alias("row"))
-    return rows.select("file_name", "line_no", "valuation_type", cell(F.col("row"), "position").alias("position"), "row")
+        "file_name", "line_no", "line_id", "valuation_type", header_map(F.col("header"), F.col("cells")).alias("row"))
+    return rows.select("file_name", "line_no", "line_id", "valuation_type", cell(F.col("row"), "position").alias("position"), "row")
 
 
-def build_position_summary(summary_lines: DataFrame, scenarios: list[str] | None = None) -> DataFrame:
+def build_position_summary(summary_lines: DataFrame, scenarios: list[str] | None = None,
+                           with_line_id: bool = False) -> DataFrame:
     """Typed position-summary rows of the valuation scenarios; first line per (file, position) wins."""
     keyed = summary_rows(summary_lines, scenarios)
     kept = keep_first(keyed, ["file_name", "position"], ["line_no"])
@@ -65,7 +66,7 @@ def build_position_summary(summary_lines: DataFrame, scenarios: list[str] | None
         cast_text_number(cell(r, "rostered_count"), "int").alias("rostered_count"),
         cast_text_number(cell(r, "replacement_tier_count"), "int").alias("replacement_tier_count"),
         cast_text_number(cell(r, "total_budget")).alias("total_budget"),
-        measures.alias("measures"),
+        measures.alias("measures"), *(["line_id"] if with_line_id else []),
     )
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps (zoneless columns hold UTC
@@ -81,17 +83,24 @@ def run_concurrently(tasks: list, max_workers: int = 8) -> list:
 
     Small jobs (one table write, one count) leave most executor slots idle;
     submitting them together from a few driver threads lets the scheduler
-    fill the cluster.  The first failure is raised after all tasks finished,
-    so callers can stop before publishing anything.
+    fill the cluster.  The first failure stops the rest: waiting tasks are not
+    started, running Spark jobs are cancelled, and the failure is raised.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     if not tasks:
         return []
+    context, tag = SparkContext.getOrCreate(), f"statlake-{uuid.uuid4().hex}"
+
+    def run(task):
+        context.addJobTag(tag)
+        return task()
+
     with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
-        futures = [pool.submit(task) for task in tasks]
-        errors = [f.exception() for f in futures]
-    for error in errors:
-        if error is not None:
-            raise error
+        futures = [pool.submit(run, task) for task in tasks]
+        finished, running = wait(futures, return_when=FIRST_EXCEPTION)
+        failure = next((f.exception() for f in finished if f.exception()), None)
+        if failure:
+            for future in running:
+                future.cancel()
+            context.cancelJobsWithTag(tag)
+            raise failure
     return [f.result() for f in futures]
