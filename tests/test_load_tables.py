@@ -172,8 +172,16 @@ def test_matchups_and_categories(loaded):
     assert got_c == exp_c
 
 
-def test_load_counts_are_consistent(loaded):
-    _, t = loaded
-    offered = t.offered()
+def test_offered_rows_count_every_candidate(loaded):
+    data_dir, t = loaded
+    offered = {r["table_name"]: r["offered_rows"] for r in t.offered().collect()}
+    assert set(offered) == set(vocab.LOAD_TABLES)
     for name in vocab.LOAD_TABLES:
-        assert t.table(name).count() <= offered[name].count(), name
+        assert t.table(name).count() <= offered[name], name
+    teams, players = M.teams(data_dir), M.players(data_dir)
+    slots = list(M.slot_candidates(data_dir))
+    assert offered["roster_slots"] == len(slots)
+    assert offered["player_fantasy_assignments"] == sum(
+        (d["league_id"], d["season_id"], d["team_id"]) in teams and e["player_id"] in players for _, d, e, _ in slots)
+    assert offered["player_valuations"] == sum(1 for _ in M.valuation_candidates(data_dir))
+    assert offered["matchups"] == sum(1 for _ in M.matchup_candidates(data_dir))
