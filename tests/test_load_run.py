@@ -26,7 +26,7 @@ def test_load_local_publishes_whole_runs_and_repeats(spark, sf0001):
     assert {"created_at", "updated_at"} <= set(players.columns)
     assert players.select("created_at").distinct().count() == 1
     rejects = spark.read.parquet(f"{root}/{run1}/rejects")
-    assert rejects.exceptAll(jobs.load_rejects(spark, sf0001)).isEmpty() and not rejects.isEmpty()
+    assert sorted(rejects.collect()) == sorted(jobs.load_rejects(spark, sf0001).collect())
     assert spark.read.parquet(f"{root}/{run1}/key_drift").columns == ["file_name", "level", "unknown_keys"]
     second = {r["table_name"]: (r["offered_rows"], r["kept_rows"]) for r in jobs.load_local(spark, sf0001, target_root=root).collect()}
     run2 = W.read_pointer(spark, root)
