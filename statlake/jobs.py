@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from .plans import analysis as A
 from .plans import cleaning as C
+from .plans import increments as I
 from .plans import league as L
 from .plans import players as P
 from .plans import publish as W
@@ -421,6 +422,55 @@ def load_feeds(spark: SparkSession, t: LoadTables, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, offered_rows bigint, kept_rows bigint")
 
 
+def load_raw_files(spark: SparkSession, files_root: str, season_id: int = vocab.DEFAULT_SEASON,
+                   target_root: str | None = None) -> DataFrame:
+    """Load a folder of raw JSON and CSV files into the load tables, as :func:`load_feeds` does.
+
+    See :meth:`Feeds.read_files` for the folder's layout.  Returns the rows of each table.
+    """
+    configure(spark)
+    loaded = load_feeds(spark, LoadTables(Feeds.read_files(spark, files_root), season_id),
+                        (target_root or work_folder(spark, "load")).rstrip("/"))
+    return loaded.select("table_name", "kept_rows")
+
+
+def load_increment(spark: SparkSession, feeds: Feeds, target_root: str, season_id: int = vocab.DEFAULT_SEASON) -> DataFrame:
+    """Take in what is new in the feeds and bring the load tables below ``target_root`` up to date.
+
+    Each run writes its tables, its state and the last arrival numbers into a
+    fresh folder and publishes them together by the pointer, so a run that was
+    stopped is simply repeated, and one repeated on the same rows changes nothing.
+    Returns the rows of each table.
+    """
+    configure(spark)
+    root, run_id = target_root.rstrip("/"), W.new_run_id()
+    before = W.read_pointer(spark, root)
+    state, last = {}, {}
+    if before:
+        names = ["players", *I.FIRST_WINS, *I.LAST_WINS]
+        state = {name: spark.read.parquet(f"{root}/{before}/state/{name}") for name in names}
+        last = {r["feed"]: r["last"] for r in spark.read.parquet(f"{root}/{before}/state/arrivals").collect()}  # a row per feed
+    new = I.new_rows(feeds, last, state)
+    merged = I.merged_state(state, LoadTables(new, season_id))
+
+    def write(df: DataFrame, folder: str):
+        def task():
+            df.write.mode("errorifexists").parquet(f"{root}/{run_id}/{folder}")
+            return spark.read.parquet(f"{root}/{run_id}/{folder}")
+        return task
+
+    stored = run_concurrently([write(df, f"state/{name}") for name, df in merged.items()])
+    tables = I.tables_of(dict(zip(merged, stored, strict=True)))
+    arrivals = spark.createDataFrame(list(I.last_arrivals(new, last).items()), "feed string, last bigint")
+    run_ts = datetime.now(timezone.utc).replace(tzinfo=None)
+    *written, _ = run_concurrently([
+        *[write(W.stamp_audit_columns(tables[n], TABLES[n], run_ts), n) for n in vocab.LOAD_TABLES],
+        write(arrivals, "state/arrivals")])
+    W.write_pointer(spark, root, run_id)
+    rows = [(n, df.count()) for n, df in zip(vocab.LOAD_TABLES, written, strict=True)]
+    return spark.createDataFrame(rows, "table_name string, kept_rows bigint")
+
+
 def export_typed_parquet(spark: SparkSession, data_dir: str, export_root: str | None = None) -> DataFrame:
     t = _tables(spark, data_dir).prepare()
     return W.export_typed_parquet(t.all(), export_root or work_folder(spark, "export"))

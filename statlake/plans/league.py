@@ -237,7 +237,11 @@ def build_fantasy_assignments(roster_feed: DataFrame, teams: DataFrame, players:
     """
     cands = slot_candidates(roster_feed).select(*SLOT_ORDER, "player_id", "league_id", "season_id", "team_id", "keeper_value")
     per_team = keep_first(cands, ["player_id", "league_id", "season_id", "team_id"], SLOT_ORDER, keys_not_null=True)
-    per_team = existing(per_team, teams, players)
+    return owners(existing(per_team, teams, players))
+
+
+def owners(per_team: DataFrame) -> DataFrame:
+    """The earliest of the teams that list a player, per league and season."""
     kept = keep_first(per_team, ["player_id", "league_id", "season_id"], SLOT_ORDER, keys_not_null=True)
     return kept.select("player_id", "league_id", "season_id", "team_id",
                        F.col("keeper_value").alias("draft_value"),

@@ -7,7 +7,8 @@ shared checkpoint folder, so the feed is parsed for them only once per run.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import logging
+from dataclasses import dataclass, field, fields
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 
 from ..session import configure, cut_lineage, run_concurrently
 from ..sources.feeds import read_feed, spread
+from ..sources.files import read_json_array_files, read_json_documents, read_scenario_csv_lines
 from . import league as L
 from . import players as P
 from . import summary as S
 from . import vocab
 
+LOG = logging.getLogger("statlake")
+
 
 @dataclass
 class Feeds:
@@ -36,6 +40,26 @@ class Feeds:
         return cls(*(read_feed(spark, data_dir, n) for n in
                      ("player_feed", "league_feed", "roster_feed", "schedule_feed", "summary_csv_lines")))
 
+    @classmethod
+    def read_files(cls, spark: SparkSession, root: str) -> "Feeds":
+        """The feeds of a folder of raw files; one without files is warned about and stays empty.
+
+        ``players/*.json`` hold arrays of players, ``leagues/``, ``rosters/`` and
+        ``schedules/`` one document per file, and ``summaries/`` CSV files in
+        folders named after their scenario.  Files arrive in the order of their names.
+        """
+        root = root.rstrip("/")
+        feeds = cls(
+            read_json_array_files(spark, [("players", f"{root}/players/*.json")]),
+            read_json_documents(spark, f"{root}/leagues/*.json", "league_doc_id"),
+            read_json_documents(spark, f"{root}/rosters/*.json", "roster_doc_id"),
+            read_json_documents(spark, f"{root}/schedules/*.json", "schedule_doc_id"),
+            read_scenario_csv_lines(spark, f"{root}/summaries", vocab.SCENARIOS))
+        for field_ in fields(feeds):
+            if getattr(feeds, field_.name).isEmpty():
+                LOG.warning("%s: no source files under %s", field_.name, root)
+        return feeds
+
 
 @dataclass
 class LoadTables:

@@ -245,6 +245,9 @@ def _loaded(feed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- stats
 
+STAT_KEY = ["player_id", "season_id", "stat_period"]
+
+
 def period_rows(feed: DataFrame, season_id: int = vocab.DEFAULT_SEASON) -> DataFrame:
     """One row per non-empty ESPN or Savant tabular period of each record, as raw text."""
     rows = _loaded(feed).select("record_id", "player_id", "player_type", F.inline("periods"))
@@ -265,7 +268,7 @@ def _stat_candidates(feed: DataFrame, season_id: int, kind: str) -> DataFrame:
     rows = period_rows(feed, season_id)
     rows = rows.where((F.col("player_type") == "batter") if kind == "batting" else (F.col("player_type") != "batter"))
     rows = rows.select("player_id", "season_id", "stat_period", "record_id", "period_text")
-    return keep_last(rows, ["player_id", "season_id", "stat_period"], ["record_id"], keys_not_null=True)
+    return keep_last(rows, STAT_KEY, ["record_id"], keys_not_null=True)
 
 
 def _stat_table(winners: DataFrame, kind: str, with_source: bool) -> DataFrame:
@@ -341,6 +344,11 @@ def build_valuations(feed: DataFrame, players: DataFrame | None = None, season_i
     players = build_players(feed) if players is None else players
     cands = valuation_candidates(feed, season_id).drop("entry_text")
     kept = keep_first(cands, VALUATION_KEY, ["record_id", "entry_pos"], keys_not_null=True).join(_kept_ids(players), "player_id", "left_semi")
+    return number_valuations(kept)
+
+
+def number_valuations(kept: DataFrame) -> DataFrame:
+    """Valuations with ids 1, 2, 3 ... in arrival order."""
     numbered = assign_dense_ids(kept, ["record_id", "entry_pos"], "id")
     return numbered.select("id", "player_id", "season_id", "valuation_type", "primary_position", "tier", "total_z", "total_dollars")
 
@@ -367,8 +375,17 @@ def build_valuation_details(feed: DataFrame, valuations: DataFrame | None = None
     resolved on the valuation's natural key before the id lookup join.
     """
     valuations = build_valuations(feed, players, season_id) if valuations is None else valuations
-    rows = keep_first(valuation_detail_candidates(feed, season_id), VALUATION_KEY + ["stat_category"],
+    return details_of(first_details(feed, season_id), valuations)
+
+
+def first_details(feed: DataFrame, season_id: int = vocab.DEFAULT_SEASON) -> DataFrame:
+    """The first arrival per (valuation, category), under the valuation's natural key."""
+    return keep_first(valuation_detail_candidates(feed, season_id), VALUATION_KEY + ["stat_category"],
                       ["record_id", "entry_pos", "key_pos"], keys_not_null=True)
+
+
+def details_of(rows: DataFrame, valuations: DataFrame) -> DataFrame:
+    """Detail rows of the given valuations, under their ids."""
     ids = valuations.select(F.col("id").alias("valuation_id"), *VALUATION_KEY)
     return rows.join(ids, VALUATION_KEY).select("valuation_id", "stat_category", "z_score", "dollar_value")
 

@@ -22,9 +22,12 @@ DOC_FEED = "{id} bigint, file_name string, pulled_at timestamp, doc string"
 CSV_LINES = "line_id bigint, scenario string, file_name string, line_no int, line string"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = _hadoop_path(spark, path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     statuses = fs.globStatus(p)
     return statuses is not None and len(statuses) > 0
@@ -78,23 +81,19 @@ def read_json_documents(spark: SparkSession, path: str, id_col: str) -> DataFram
 
 
 def read_scenario_csv_lines(spark: SparkSession, root: str, scenarios: Sequence[str]) -> DataFrame:
-    """Lines of ``<root>/<scenario>/position_summary.csv`` for each scenario present.
+    """Lines of all CSV files below ``root`` that lie in a folder named after a scenario.
 
-    Line 0 is each file's header; absent scenario folders are skipped.  The
+    A file is named by its path below ``root``; its line 0 is the header.  The
     result has the shape the position-summary reader takes.
     """
-    parts = []
-    for scenario in scenarios:
-        files = _whole_files(spark, f"{root.rstrip('/')}/{scenario}/position_summary.csv")
-        if files is None:
-            continue
-        lines = F.split(F.regexp_replace("value", "\r\n", "\n"), "\n", -1)
-        parts.append(files.select(F.lit(scenario).alias("scenario"), F.col("file_path").alias("file_name"),
-                                  F.posexplode(lines).alias("line_no", "line")))
-    if not parts:
+    if not _exists(spark, root):
         return spark.createDataFrame([], CSV_LINES)
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(root, wholetext=True)
+    base = _hadoop_path(spark, root).toUri().getPath().rstrip("/")
+    path = F.try_url_decode(F.replace(F.regexp_replace("_metadata.file_path", "^[a-zA-Z0-9]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    files = files.select(F.substring(path, len(base) + 2, 1 << 20).alias("file_name"), "value")
+    files = files.withColumn("scenario", F.regexp_extract("file_name", "([^/]+)/[^/]+$", 1)).where(F.col("scenario").isin(*scenarios))
+    lines = F.split(F.regexp_replace("value", "\r\n", "\n"), "\n", -1)
+    rows = files.select("scenario", "file_name", F.posexplode(lines).alias("line_no", "line"))
     numbered = assign_dense_ids(rows, ["file_name", "line_no"], "line_id")
     return numbered.select("line_id", "scenario", "file_name", F.col("line_no").cast("int").alias("line_no"), "line")
