@@ -3,7 +3,7 @@
 Export writes each table to a fresh run folder and publishes the run by
 writing a small pointer file last, so readers see the previous export or the
 new one, never a partial one.  Publishing copies the run's files to the
-object store from the executors, digests them with ``sha2`` on the JVM, and
+object store from the executors, digests them on the way, and
 records one manifest row per file.  Manifest versions are written the same
 way: a new folder, then the pointer.
 
@@ -14,15 +14,20 @@ its bytes), both as DataFrames.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import reduce
 
+import pyarrow as pa
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import finite, to_decimal
 from ..session import cut_lineage, run_concurrently
+from ..sources.storage import open_storage
 from ..spec import MANIFEST, TABLES, TableSpec
 from . import summary as S
 from . import vocab
@@ -123,8 +128,8 @@ def export_typed_parquet(tables: dict[str, DataFrame], export_root: str, run_id:
 
     Tables are written as concurrent jobs; any failure stops the export
     before the pointer moves, so readers keep the previous run.
-    Files are capped at ``max_records_per_file`` rows so each stays well
-    under the 2 GiB a whole-file read can hold.  Returns (table_name,
+    Files are capped at ``max_records_per_file`` rows so that verification can
+    read them whole.  Returns (table_name,
     row_count, location).
     """
     spark = next(iter(tables.values())).sparkSession
@@ -154,24 +159,31 @@ def current_export(spark: SparkSession, export_root: str) -> str:
 
 # ---------------------------------------------------------------- publishing to the object store
 
+#: Bytes of a file that a copy holds at once.
+COPY_BYTES = 8 << 20
+
+
 def _copy_files(store_root: str):
+    """A task that copies files to the store piece by piece and digests them on the way."""
     root = store_root.rstrip("/")
 
-    def copy(batches):
-        import pandas as pd
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(root)
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = open_storage(root)
         for batch in batches:
-            sizes = []
-            for key, content in zip(batch["object_key"], batch["content"]):
-                path = f"{base}/{key}"
-                filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
-                with filesystem.open_output_stream(path) as out:
-                    out.write(content)
-                sizes.append(filesystem.get_file_info(path).size)
-            yield pd.DataFrame({"path": batch["path"], "table_name": batch["table_name"], "object_key": batch["object_key"],
-                                "sha256": batch["sha256"], "size_bytes": batch["size_bytes"], "stored_size": sizes})
+            digests = []
+            for source, key, size in zip(*(batch[c].to_pylist() for c in ("path", "object_key", "size_bytes")), strict=True):
+                origin, path = open_storage(source)
+                target, digest = f"{base}/{key}", hashlib.sha256()
+                if isinstance(store, LocalFileSystem):  # object stores have no folders
+                    store.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                with origin.open_input_stream(path) as data, store.open_output_stream(target) as out:
+                    while piece := data.read(COPY_BYTES):
+                        digest.update(piece)
+                        out.write(piece)
+                if (stored := store.get_file_info(target).size) != size:
+                    raise IOError(f"{target} has {stored} bytes instead of {size}")
+                digests.append(digest.hexdigest())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(digests, pa.string())], [*batch.schema.names, "sha256"])
 
     return copy
 
@@ -189,8 +201,8 @@ def publish_with_manifest(spark: SparkSession, run_dir: str, tables: list[str],
                           uploaded_at: datetime | None = None) -> DataFrame:
     """Copy every exported file to the store and record one manifest row per file.
 
-    Each file is read once: its digest is ``sha2(content, 256)`` on the JVM
-    and its bytes are copied on the executors (one file per Arrow batch); row
+    Tasks get paths only: they copy and digest the files in pieces, so their
+    memory does not grow with the files, and check the stored size.  Row
     counts come from each file's own rows.  A table with no exported files is an error.  The new manifest
     replaces earlier rows of the published tables and keeps the others; it is
     written as a new version and published by the pointer last.
@@ -200,34 +212,21 @@ def publish_with_manifest(spark: SparkSession, run_dir: str, tables: list[str],
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
         .option("pathGlobFilter", "*.parquet").load(run_dir)
     rel = F.regexp_extract("path", r"([^/]+/[^/]+\.parquet)$", 1)
-    files = files.select("path", "content", "length", rel.alias("rel"),
+    files = files.select("path", "length", rel.alias("rel"),
                          F.split(rel, "/").getItem(0).alias("table_name")).where(F.col("table_name").isin(*tables))
     present = {r["table_name"] for r in files.select("table_name").distinct().collect()}
     missing = [t for t in tables if t not in present]
     if missing:
         raise FileNotFoundError(f"tables without exported files: {missing}")
     files = files.withColumn("object_key", F.concat(F.lit(key_prefix), F.col("rel")))
-    staged = files.select("path", "table_name", "object_key", "content", F.sha2("content", 256).alias("sha256"),
-                          F.col("length").alias("size_bytes"))
-    stored = staged.mapInPandas(_copy_files(store_root), "path string, table_name string, object_key string, "
-                                                         "sha256 string, size_bytes long, stored_size long")
+    stored = files.select("path", "table_name", "object_key", F.col("length").alias("size_bytes")).mapInArrow(
+        _copy_files(store_root), "path string, table_name string, object_key string, size_bytes long, sha256 string")
     counts = _file_row_counts(spark, run_dir, tables)
     rows = stored.join(counts, "path", "left").select(
         "table_name", "object_key", F.lit(bucket).alias("bucket"), F.lit(endpoint).alias("endpoint"), "sha256",
         F.lit(None).cast("string").alias("etag"), "size_bytes", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
         F.lit(uploaded_at).cast("timestamp").alias("uploaded_at"))
-    # Each Arrow batch carries whole files, so send one file per batch to the copy,
-    # and run the copy exactly once by materialising the new manifest rows.
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "1")
-    try:
-        rows = cut_lineage(rows)
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    rows = cut_lineage(rows)  # copies once, before a manifest names the objects
     previous = read_manifest(spark, manifest_root)
     if previous is not None:
         rows = previous.join(rows.select("bucket", "table_name").distinct(), ["bucket", "table_name"], "left_anti").unionByName(rows)

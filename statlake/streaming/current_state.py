@@ -3,13 +3,14 @@
 Feeds are read as file streams (new Parquet files in a folder are new data).
 Each job merges every micro-batch into a current-state table with
 ``foreachBatch``.  A merge is idempotent (the same batch merged twice gives
-the same table), the table is written as a new version whose pointer moves
-last, and the query's checkpoint holds its progress and state, so a stopped
+the same table) and rewrites only the hash buckets that the batch touches, the
+pointer to them moves last, and the query's checkpoint holds its progress and state, so a stopped
 job restarts where it left off with the same final result.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
@@ -21,6 +22,7 @@ from ..plans import league as L
 from ..plans import players as P
 from ..plans import publish as W
 from ..plans import vocab
+from ..session import cut_lineage
 from ..sources.feeds import feed_path
 
 
@@ -28,22 +30,40 @@ from ..sources.feeds import feed_path
 FILES_PER_BATCH = 1000
 
 
-class VersionedTable:
-    """A table kept as immutable version folders plus a pointer to the current one."""
+#: Parts of a current-state table.  A batch rewrites only those that hold its keys.
+BUCKETS = 64
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+
+class BucketedTable:
+    """A table in hash buckets of immutable files; a pointer names the folder of every bucket."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: list[str]):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.bucket = F.pmod(F.xxhash64(*[F.col(c).cast("string") for c in key]), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+    def folders(self) -> dict[int, str]:
+        """The folder of every bucket that has rows."""
+        value = W.read_pointer(self.spark, self.root)
+        return {int(b): folder for b, folder in json.loads(value).items()} if value else {}
 
-    def read(self) -> DataFrame:
-        version = W.read_pointer(self.spark, self.root)
-        if version is None:
+    def read(self, buckets: set[int] | None = None) -> DataFrame:
+        paths = [f"{self.root}/{folder}/bucket={b}" for b, folder in self.folders().items() if buckets is None or b in buckets]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{version}")
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def replace(self, df: DataFrame) -> None:
+    def merge(self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the buckets of ``keys`` by what ``combine`` makes of their present rows."""
+        touched = {r["bucket"] for r in keys.select(self.bucket).distinct().collect()}  # BUCKETS numbers at most
+        if not touched:
+            return
         version = uuid.uuid4().hex
-        df.write.mode("errorifexists").parquet(f"{self.root}/{version}")
-        W.write_pointer(self.spark, self.root, version)
+        rows = combine(self.read(touched)).select("*", self.bucket).hint("rebalance", F.col("bucket"))
+        rows.write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.root}/{version}")
+        written = self.spark.read.schema(f"{self.schema}, bucket int").parquet(f"{self.root}/{version}")
+        kept = {b: folder for b, folder in self.folders().items() if b not in touched}
+        kept |= {r["bucket"]: version for r in written.select("bucket").distinct().collect()}
+        W.write_pointer(self.spark, self.root, json.dumps(kept))
 
 
 def feed_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,16 +93,17 @@ def stream_latest_player_docs(spark: SparkSession, data_dir: str, state_root: st
     replace theirs in the current-player table.  A record that arrives late
     with an older ``pulled_at`` never replaces a newer one.
     """
-    table = VersionedTable(spark, f"{state_root}/table", LATEST_SCHEMA)
+    table = BucketedTable(spark, f"{state_root}/table", LATEST_SCHEMA, ["id_espn"])
     stream = feed_stream(spark, data_dir, "player_feed").where(F.col("id_espn").isNotNull())
     agg = stream.groupBy("id_espn").agg(
         F.max_by(F.struct("record_id", "pulled_at", "feed"), F.struct("pulled_at", "record_id")).alias("c"),
         F.count(F.lit(1)).alias("versions"))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        changed = batch.select("id_espn", "c.record_id", "c.pulled_at", "c.feed", "versions")
-        current = table.read()
-        table.replace(current.join(changed.select("id_espn"), "id_espn", "left_anti").unionByName(changed))
+        # stored, as it is read several times and its stateful aggregation must run once
+        changed = cut_lineage(batch.select("id_espn", "c.record_id", "c.pulled_at", "c.feed", "versions"))
+        table.merge(changed, lambda current: current.join(
+            changed.select("id_espn"), "id_espn", "left_anti").unionByName(changed))
 
     _run(agg, merge, f"{state_root}/checkpoint", "update")
     return table.read()
@@ -103,7 +124,7 @@ def stream_roster_snapshots(spark: SparkSession, data_dir: str, state_root: str)
     document, all of that team's slot rows are replaced by the rows read from
     the new document; a late, older pull changes nothing.
     """
-    table = VersionedTable(spark, f"{state_root}/table", SNAPSHOT_SCHEMA)
+    table = BucketedTable(spark, f"{state_root}/table", SNAPSHOT_SCHEMA, TEAM)
     stream = feed_stream(spark, data_dir, "roster_feed")
     keyed = stream.select("roster_doc_id", "file_name", "pulled_at", "doc",
                           F.from_json("doc", "struct<league_id:bigint,season_id:int,team_id:int>").alias("t"))
@@ -113,13 +134,14 @@ def stream_roster_snapshots(spark: SparkSession, data_dir: str, state_root: str)
         F.max_by(F.struct("roster_doc_id", "file_name", "pulled_at", "doc"), F.struct("pulled_at", "roster_doc_id")).alias("c"))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
+        batch = cut_lineage(batch)
         docs = batch.select("c.roster_doc_id", "c.file_name", "c.pulled_at", "c.doc")
         slots = L.slot_candidates(docs).join(docs.select("roster_doc_id", "pulled_at"), "roster_doc_id")
         slots = keep_first(slots, ["league_id", "season_id", "team_id", "player_id"], ["field_pos", "entry_pos"],
                            keys_not_null=True)
         fresh = slots.select("league_id", "season_id", "team_id", "player_id", "lineup_slot", "roster_doc_id", "pulled_at")
-        current = table.read()
-        table.replace(current.join(batch.select(*TEAM), TEAM, "left_anti").unionByName(fresh))
+        table.merge(batch, lambda current: current.join(
+            batch.select(*TEAM), TEAM, "left_anti").unionByName(fresh))
 
     _run(agg, merge, f"{state_root}/checkpoint", "update")
     return table.read()
@@ -141,15 +163,16 @@ def stream_stat_upserts(spark: SparkSession, data_dir: str, state_root: str,
     record_id wins, so replaying a batch changes nothing and batch order does
     not matter.  Returns every kept row with its source record and HR.
     """
-    table = VersionedTable(spark, f"{state_root}/table", STAT_STATE_SCHEMA)
+    table = BucketedTable(spark, f"{state_root}/table", STAT_STATE_SCHEMA, ["player_id"])
     stream = feed_stream(spark, data_dir, "player_feed")
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         rows = P.period_rows(batch, season_id).select(
             F.when(F.col("player_type") == "batter", F.lit("batting")).otherwise(F.lit("pitching")).alias("stat_table"),
-            "player_id", "season_id", "stat_period", F.col("record_id").alias("source_record_id"), "period_text")
-        merged = keep_last(table.read().unionByName(rows), STAT_KEY, ["source_record_id"], keys_not_null=True)
-        table.replace(merged)
+            "player_id", "season_id", "stat_period", F.col("record_id").alias("source_record_id"), "period_text").persist()
+        table.merge(rows, lambda current: keep_last(
+            current.unionByName(rows), STAT_KEY, ["source_record_id"], keys_not_null=True))
+        rows.unpersist()
 
     _run(stream, merge, f"{state_root}/checkpoint", "append")
     return table.read()

@@ -73,7 +73,7 @@ def test_stat_upserts_equal_batch_tables_and_replay_is_harmless(spark, sf001):
     expected.update({("pitching",) + k: v[0] for k, v in M.stats(sf001, "pitching").items()})
     assert got == expected
     # Merging the same feed again (a replayed batch) changes nothing.
-    table = ST.VersionedTable(spark, f"{root}/table", ST.STAT_STATE_SCHEMA)
+    table = ST.BucketedTable(spark, f"{root}/table", ST.STAT_STATE_SCHEMA, ["player_id"])
     before = sorted(tuple(r) for r in table.read().collect())
     replay = spark.read.parquet(f"{sf001}/player_feed.parquet")
     from statlake.operators.dedup import keep_last
@@ -84,3 +84,22 @@ def test_stat_upserts_equal_batch_tables_and_replay_is_harmless(spark, sf001):
         "player_id", "season_id", "stat_period", F.col("record_id").alias("source_record_id"), "period_text")
     merged = keep_last(table.read().unionByName(again), ST.STAT_KEY, ["source_record_id"])
     assert sorted(tuple(r) for r in merged.collect()) == before
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = ST.BucketedTable(spark, str(tmp_path), "id bigint, n int", ["id"])
+
+    def put(rows):
+        new = spark.createDataFrame(rows, table.schema)
+        table.merge(new, lambda current: current.join(new, "id", "left_anti").unionByName(new))
+
+    put([(i, 0) for i in range(500)])
+    before = table.folders()
+    put([(7, 1), (500, 1)])
+    after = table.folders()
+    assert before.keys() == after.keys() and 1 <= sum(after[b] != before[b] for b in after) <= 2
+    assert dict(table.read().collect()) == {i: int(i in (7, 500)) for i in range(501)}
+    put([])
+    assert table.folders() == after
+    table.merge(table.read(), lambda current: current.limit(0))
+    assert table.folders() == {} and table.read().count() == 0
