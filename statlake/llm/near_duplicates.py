@@ -1,12 +1,12 @@
 """Near duplicates by bottom-k sketches, with exact Jaccard similarity on the full sets.
 
 A document is the set of its word windows.  One hash function orders all windows; the
-k lowest of a set are its sketch.  Neighbouring values of a sketch key the inverted
-lists: similar sets share such a run (for sets at the threshold the chance to share
-none is about one in a billion), while a passage that unrelated documents have in
-common is mostly broken up by their other windows.  Each list links its documents to
-its first and last one only, an estimate from the two sketches drops chance links, and
-what stays together forms families.  Inside a family full sets are compared exactly, in
+k lowest of a set are its sketch.  The rarest values of a sketch key the inverted lists,
+so many of them that two sketches alike enough always share one, while a passage that
+unrelated documents have in common keys none that has enough words of its own.  Each list
+compares its documents with a few of their own number; those that are like none of these
+are compared with more, until none are left.  An estimate from the two sketches drops
+chance links, and what stays together forms families.  Inside a family full sets are compared exactly, in
 tiles of bounded size, and each tile returns links that connect what is similar.
 """
 
@@ -24,10 +24,12 @@ from statlake.llm.components import components
 from statlake.llm.words import in_chunks, split_words
 from statlake.session import cut_lineage
 
-#: Values in a sketch, and neighbouring values in the key of an inverted list.
-SKETCH, RUN = 32, 2
+#: Values in a sketch.
+SKETCH = 32
 #: Estimated similarity that keeps a pair: below the threshold by five standard errors of the estimate and more.
 LEAST_ESTIMATE = 0.4
+#: A set so similar to another leaves its list: what is similar to the one then keeps a link to the other.
+SETTLED = 0.7
 #: Sets in one side of a tile, and columns of windows compared at once.
 TILE, COLUMNS = 512, 8192
 
@@ -81,22 +83,56 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(reduce, "doc_id long, n_windows long, set_key binary, sketch array<long>")
 
 
-def _families(sketches: DataFrame) -> DataFrame:
-    """Group sets that may be similar: (id, family), from (id, size, sketch)."""
-    keys = sketches.where("size > 1").select("id", F.explode(F.expr(
-        f"transform(sequence(1, size(sketch) - {RUN - 1}), i -> xxhash64(slice(sketch, i, {RUN})))")).alias("key"))
-    ends = (keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high"))
-    pairs = (keys.join(ends, "key").select("id", F.explode(F.array("low", "high")).alias("other"))
-             .where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-             .distinct())
+def _lists(sketches: DataFrame, threshold: float) -> DataFrame:
+    """(key, id): the inverted lists, each set in those of its rarest sketch values.
+
+    Where m of n values must be shared, the rarest shared one is among the n - m + 1 rarest of both sets.  Small
+    sets are their own sketches and must share what the threshold asks for.
+    """
+    values = sketches.where("size > 1").select("id", F.size("sketch").alias("n"), F.explode("sketch").alias("key"))
+    times = values.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
+    least = F.when(F.col("n") <= threshold * SKETCH, threshold).otherwise(LEAST_ESTIMATE)
+    # values of one set only come first in the order, but link nothing
+    listed = F.col("n") - F.ceil(least * F.col("n") - 1e-6) + 1 - (F.col("n") - F.size("common"))
+    return (values.join(times, "key").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("times", "key"))).alias("common"))
+            .select("id", F.explode(F.slice("common", F.lit(1), F.greatest(listed, F.lit(0)).cast("int"))).alias("value"))
+            .select("value.key", "id"))
+
+
+def _estimates(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Add ``alike``, the estimated similarity, to pairs (a, b)."""
     a = sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a"))
     b = sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b"))
     # the k lowest values of both sketches together are a sketch of the union
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     shared = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
-    likely = (pairs.join(a, "a").join(b, "b")
-              .where(shared >= LEAST_ESTIMATE * F.size(union)).select("a", "b"))
-    return components(likely).select(F.col("node").alias("id"), F.col("component").alias("family"))
+    return pairs.join(a, "a").join(b, "b").select("a", "b", (shared / F.size(union)).alias("alike"))
+
+
+def _families(sketches: DataFrame, threshold: float) -> DataFrame:
+    """Group sets that may be similar: (id, family), from (id, size, sketch).
+
+    Every round compares the sets left in a list with some of them, eight times as many as the round before, but never two
+    that are in one family already.  A set leaves when it was compared with all others of its list, or when those
+    similar to it are sure to be linked as well; a list is done when what is left of it is one family.
+    """
+    left = cut_lineage(_lists(sketches, threshold).withColumn("family", F.col("id")))
+    families, heads = sketches.select("id", F.col("id").alias("family")).limit(0), 1
+    while not left.isEmpty():
+        chosen = cut_lineage(left.groupBy("key", F.pmod(F.xxhash64("id"), F.lit(heads)).alias("part"))
+                             .agg(F.min(F.struct("id", "family")).alias("head")).select("key", "head"))
+        met = left.join(chosen, (left["key"] == chosen["key"]) & (left["family"] != chosen["head.family"])).select(
+            left["key"], "id", F.least("id", "head.id").alias("a"), F.greatest("id", "head.id").alias("b"))
+        found = cut_lineage(_estimates(met.select("a", "b").distinct(), sketches).where(F.col("alike") >= LEAST_ESTIMATE))
+        settled = met.join(found.where(F.col("alike") >= SETTLED), ["a", "b"]).select("key", "id")
+        gone = settled.unionByName(chosen.select("key", "head.id"))
+        links = families.select(F.col("id").alias("a"), F.col("family").alias("b")).unionByName(found.select("a", "b"))
+        families = components(links).select(F.col("node").alias("id"), F.col("component").alias("family"))
+        left = cut_lineage(left.join(gone, ["key", "id"], "left_anti").select("key", "id").join(families, "id", "left")
+                           .select("key", "id", F.coalesce("family", "id").alias("family")))
+        several = left.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
+        left, heads = cut_lineage(left.join(several.select("key"), "key", "left_semi")), 8 * heads
+    return families
 
 
 def _connect(near: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -171,7 +207,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> D
     sets = (found.where("set_key is not null and doc_id is not null").groupBy("set_key")
             .agg(F.min("doc_id").alias("id"), F.min_by("sketch", "doc_id").alias("sketch"),
                  F.min("n_windows").alias("size")))
-    links = _similar_links(docs, _families(sets.select("id", "size", "sketch")), size, threshold)
+    sets = cut_lineage(sets)
+    links = _similar_links(docs, _families(sets, threshold), size, threshold)
     groups = components(links).select(F.col("node").alias("id"), "component")
     named = sets.select("set_key", "id").join(groups, "id", "left").select(
         "set_key", F.coalesce("component", "id").alias("component"))
