@@ -16,6 +16,7 @@ from statlake.llm import (
     language_model,
     near_duplicates,
     overlap,
+    packing,
     passages,
     quality,
     token_counts,
@@ -28,6 +29,8 @@ from statlake.session import cut_lineage, work_folder
 
 #: Documents of more tokens do not fit a training sequence.
 SEQUENCE_TOKENS = 512
+#: Tokens of a packed sequence, and the token that ends each document.
+PACKED_TOKENS, END_TOKEN = 2048, 1
 #: Hosts and paths with a fixed verdict; the longest that fits decides.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: A document is reported as toxic from this score on.
@@ -38,8 +41,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer(folder: str | None) -> str:
-    return read_definition(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+def _tokenizer(folder: str | None, name: str = "byte_bpe_50k.json") -> str:
+    return read_definition(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,3 +124,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     good = sent_if_small(labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct())
     losses = language_model.train(docs.join(good, "doc_id", "left"), F.col("good"))
     return language_model.score(docs, losses)
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The training sequences that every document is cut into."""
+    definition = _tokenizer(tokenizers, "word_bpe_49k.json")
+    packed = packing.pack(_table(spark, folder, "documents"), definition, END_TOKEN, PACKED_TOKENS, tokens=False)
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", F.lit(0).cast("long").alias("offset"))
