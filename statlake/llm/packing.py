@@ -10,6 +10,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,19 @@ def binary_lengths(n: int, longest: int) -> list[int]:
     return [longest] * (n // longest) + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
 
 
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for, and lists those that are new."""
+
+    def __init__(self):
+        super().__init__({b"": 0})
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+
 class _WordTokens:
     """Tokens of whole words.
 
@@ -43,20 +57,20 @@ class _WordTokens:
         self.clear()
 
     def clear(self) -> None:
-        self.number = {b"": 0}
+        self.numbers = _Numbers()
         self.ids, self.ends = np.array([self.end_token], dtype=np.uint32), np.array([0, 1], dtype=np.int64)
 
     def of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of a sequence of words, and how many there are before each word and in all."""
-        if len(self.number) > REMEMBERED:
+        if len(self.numbers) > REMEMBERED:
             self.clear()
-        new = list(set(words) - self.number.keys())
-        if new:
-            found = [x.ids for x in self.library.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        if self.numbers.new:
+            new = [w.decode() for w in self.numbers.new]
+            self.numbers.new.clear()
+            found = [x.ids for x in self.library.encode_batch_fast(new, add_special_tokens=False)]
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found])])
-            self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], dtype=np.uint32)])
-        numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
         first, size = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
         before = np.concatenate([[0], np.cumsum(size)])
         return self.ids[np.repeat(first - before[:-1], size) + np.arange(before[-1])], before
