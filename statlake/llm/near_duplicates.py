@@ -113,26 +113,30 @@ def _families(sketches: DataFrame, threshold: float) -> DataFrame:
     """Group sets that may be similar: (id, family), from (id, size, sketch).
 
     Every round compares the sets left in a list with some of them, eight times as many as the round before, but never two
-    that are in one family already.  A set leaves when it was compared with all others of its list, or when those
-    similar to it are sure to be linked as well; a list is done when what is left of it is one family.
+    that are known to be in one family.  A set leaves when it was compared with all others of its list, or when those
+    similar to it are sure to be linked as well; a list is done when what is left of it is one family.  Between rounds a
+    family is known only by the smallest set found next to a member, which costs one join; whole families are put
+    together once, at the end.
     """
     left = cut_lineage(_lists(sketches, threshold).withColumn("family", F.col("id")))
-    families, heads = sketches.select("id", F.col("id").alias("family")).limit(0), 1
+    links, heads = sketches.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0), 1
     while not left.isEmpty():
         chosen = cut_lineage(left.groupBy("key", F.pmod(F.xxhash64("id"), F.lit(heads)).alias("part"))
                              .agg(F.min(F.struct("id", "family")).alias("head")).select("key", "head"))
         met = left.join(chosen, (left["key"] == chosen["key"]) & (left["family"] != chosen["head.family"])).select(
-            left["key"], "id", F.least("id", "head.id").alias("a"), F.greatest("id", "head.id").alias("b"))
+            left["key"], "id", "family", "head", F.least("id", "head.id").alias("a"), F.greatest("id", "head.id").alias("b"))
         found = cut_lineage(_estimates(met.select("a", "b").distinct(), sketches).where(F.col("alike") >= LEAST_ESTIMATE))
-        settled = met.join(found.where(F.col("alike") >= SETTLED), ["a", "b"]).select("key", "id")
-        gone = settled.unionByName(chosen.select("key", "head.id"))
-        links = families.select(F.col("id").alias("a"), F.col("family").alias("b")).unionByName(found.select("a", "b"))
-        families = components(links).select(F.col("node").alias("id"), F.col("component").alias("family"))
-        left = cut_lineage(left.join(gone, ["key", "id"], "left_anti").select("key", "id").join(families, "id", "left")
-                           .select("key", "id", F.coalesce("family", "id").alias("family")))
+        links = links.unionByName(found.select("a", "b"))
+        linked = cut_lineage(met.join(found, ["a", "b"]).select("key", "id", "family", "head", "alike"))
+        gone = linked.where(F.col("alike") >= SETTLED).select("key", "id").unionByName(chosen.select("key", "head.id"))
+        lower = linked.select(F.explode(F.array(
+            F.struct("id", F.col("head.family").alias("other")), F.struct("head.id", F.col("family").alias("other")))).alias("x"))
+        lower = lower.groupBy("x.id").agg(F.min("x.other").alias("other"))
+        left = cut_lineage(left.join(gone, ["key", "id"], "left_anti").join(lower, "id", "left")
+                           .select("key", "id", F.least("family", "other").alias("family")))
         several = left.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
         left, heads = cut_lineage(left.join(several.select("key"), "key", "left_semi")), 8 * heads
-    return families
+    return components(links).select(F.col("node").alias("id"), F.col("component").alias("family"))
 
 
 def _connect(near: np.ndarray) -> Iterator[tuple[int, int]]:
