@@ -1,10 +1,10 @@
 """Readers for raw feed files: JSON array files, one-document JSON files and CSV scenario folders.
 
 Each reader returns the same shape as the corresponding feed table, so the
-load plans work on either.  Files are read whole by the executors
-(``wholetext``), arrival order is kept as (file order, position in file),
-and a path that matches nothing gives a typed empty frame instead of an
-error.
+load plans work on either.  JSON arrays of any size are shared among tasks;
+files of one document, and CSV files, are read whole.  Arrival order is kept as
+(file order, position in file), and a path that matches nothing gives a typed
+empty frame instead of an error.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dedup import assign_dense_ids
+from .json_arrays import read_json_elements
 
 PLAYER_FEED = ("record_id bigint, id_espn bigint, feed string, file_name string, file_pos int, "
                "pulled_at timestamp, doc string")
@@ -42,7 +43,7 @@ def _whole_files(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def read_json_array_files(spark: SparkSession, feeds: Sequence[tuple[str, str]]) -> DataFrame:
-    """Player records from files that each hold one JSON array, as a player feed.
+    """Player records from files that hold one JSON array or one record per line, as a player feed.
 
     ``feeds`` lists (feed name, path or glob) in arrival order, such as
     hitters before pitchers.  Records arrive by feed, then file path, then
@@ -51,12 +52,10 @@ def read_json_array_files(spark: SparkSession, feeds: Sequence[tuple[str, str]])
     """
     parts = []
     for rank, (feed, path) in enumerate(feeds):
-        files = _whole_files(spark, path)
-        if files is None:
-            continue
-        parts.append(files.select(
-            F.lit(rank).alias("_rank"), F.lit(feed).alias("feed"), "file_path", "file_name", "pulled_at",
-            F.posexplode(F.from_json("value", "array<string>")).alias("file_pos", "doc")))
+        if _exists(spark, path):
+            parts.append(read_json_elements(spark, path).select(
+                F.lit(rank).alias("_rank"), F.lit(feed).alias("feed"), "file_path", "file_name",
+                F.col("modified").alias("pulled_at"), F.col("position").alias("file_pos"), "doc"))
     if not parts:
         return spark.createDataFrame([], PLAYER_FEED)
     rows = parts[0]
