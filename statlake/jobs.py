@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from .plans import analysis as A
 from .plans import cleaning as C
 from .plans import increments as I
+from .plans import keys as K
 from .plans import league as L
 from .plans import players as P
 from .plans import publish as W
@@ -316,7 +317,7 @@ def check_schema(spark: SparkSession, data_dir: str, targets: dict[str, list[str
 
 
 def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.find_orphans(_tables(spark, data_dir).prepare())
+    return K.find_orphans(_tables(spark, data_dir).prepare())
 
 
 def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,10 +330,25 @@ def check_coverage(spark: SparkSession, data_dir: str, column: str = "valuation_
     return Q.check_coverage(t.valuations, column, vocab.SCENARIOS if expected is None else expected)
 
 
+def check_load_constraints(spark: SparkSession, data_dir: str, quarantine_root: str | None = None) -> DataFrame:
+    """Count the rows that break each declared constraint of the load tables; they stay in their tables.
+
+    The violating rows are listed apart, with their keys, in a fresh folder or ``quarantine_root``.
+    """
+    t, path = _tables(spark, data_dir).prepare(), quarantine_root or work_folder(spark, "constraint-violations")
+    Q.constraint_violations({name: t.table(name) for name in vocab.LOAD_TABLES}).write.parquet(path)
+    return Q.constraint_counts(spark.read.parquet(path))
+
+
+def deletion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.deletion_impact(_tables(spark, data_dir).prepare())
+
+
 def cascade_delete(spark: SparkSession, data_dir: str, deleted_players: DataFrame | None = None,
-                   deleted_leagues: DataFrame | None = None) -> DataFrame:
-    _, counts = Q.cascade_delete(_tables(spark, data_dir).prepare(), deleted_players, deleted_leagues)
-    return counts
+                   deleted_leagues: DataFrame | None = None, deleted_teams: DataFrame | None = None,
+                   deleted_valuations: DataFrame | None = None) -> DataFrame:
+    return K.cascade_delete(_tables(spark, data_dir).prepare(), deleted_players, deleted_leagues,
+                            deleted_teams, deleted_valuations)[1]
 
 
 def table_row_counts(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:

@@ -14,10 +14,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.dedup import keep_first
 from . import league as L
 from . import players as P
 from .model import Feeds, LoadTables
-from .quality import unfiltered_children
 
 #: Column that numbers the rows of each feed in arrival order.
 ARRIVAL = {"player_feed": "record_id", "league_feed": "league_doc_id", "roster_feed": "roster_doc_id",
@@ -60,9 +60,27 @@ def _new_players(records: DataFrame, known: DataFrame | None) -> DataFrame:
     return P.build_players(records)
 
 
+def _winners(t: LoadTables) -> dict[str, DataFrame]:
+    """Winning rows of the tables that have parents, before rows without a parent are left out."""
+    f = t.feeds
+    return {
+        "roster_slots": keep_first(L.slot_candidates(f.roster_feed), L.SLOT_KEY, L.SLOT_ORDER, keys_not_null=True),
+        "player_stats_batting": P.stat_candidates(t.records, "batting", t.season_id),
+        "player_stats_pitching": P.stat_candidates(t.records, "pitching", t.season_id),
+        "player_projections": keep_first(P.projection_candidates(t.records, t.season_id), P.PROJECTION_KEY,
+                                         ["record_id", "slot"], keys_not_null=True),
+        "player_valuations": keep_first(P.valuation_candidates(t.records, t.season_id).drop("entry_text"),
+                                        P.VALUATION_KEY, ["record_id", "entry_pos"], keys_not_null=True),
+        "matchup_categories": t.matchup_categories,
+        "matchups": t.matchups,
+        "teams": keep_first(L.team_candidates(f.roster_feed), L.TEAM_KEY, ["roster_doc_id"], keys_not_null=True),
+        "league_scoring_categories": t.scoring_categories,
+    }
+
+
 def merged_state(state: dict[str, DataFrame], new: LoadTables) -> dict[str, DataFrame]:
     """The state after the new rows; ``state`` is empty before the first run."""
-    rows = unfiltered_children(new) | {
+    rows = _winners(new) | {
         "leagues": new.leagues, "position_summary": new.position_summary,
         "player_valuation_details": P.first_details(new.records, new.season_id)}
     players = _new_players(new.records, state.get("players"))

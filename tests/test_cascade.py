@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from statlake.plans import quality as Q
+from statlake.plans import keys as K
 from statlake.plans.model import LoadTables
 
 
@@ -10,7 +10,7 @@ def test_deleting_players_and_leagues(spark, sf0001):
     t = LoadTables.from_dir(spark, sf0001)
     some = t.players.orderBy("id_espn").limit(3).select("id_espn")
     ids = {r["id_espn"] for r in some.collect()}
-    after, counts = Q.cascade_delete(t, deleted_players=some, deleted_leagues=t.leagues.select("league_id"))
+    after, counts = K.cascade_delete(t, deleted_players=some, deleted_leagues=t.leagues.select("league_id"))
     rows = {r["table_name"]: (r["rows_before"], r["rows_after"]) for r in counts.collect()}
     assert rows["players"][1] == rows["players"][0] - len(ids)
     for name in ["leagues", "teams", "league_scoring_categories", "matchups", "matchup_categories", "roster_slots",
@@ -26,7 +26,7 @@ def test_deleting_players_and_leagues(spark, sf0001):
 def test_default_deletes_only_retired_players(spark, sf0001):
     t = LoadTables.from_dir(spark, sf0001)
     retired = t.players.where("status = 'retired'").count()
-    _, counts = Q.cascade_delete(t)
+    _, counts = K.cascade_delete(t)
     rows = {r["table_name"]: (r["rows_before"], r["rows_after"]) for r in counts.collect()}
     assert rows["players"][0] - rows["players"][1] == retired
     assert rows["leagues"][0] == rows["leagues"][1]
