@@ -131,7 +131,9 @@ def _families(sketches: DataFrame, threshold: float) -> DataFrame:
         gone = linked.where(F.col("alike") >= SETTLED).select("key", "id").unionByName(chosen.select("key", "head.id"))
         lower = linked.select(F.explode(F.array(
             F.struct("id", F.col("head.family").alias("other")), F.struct("head.id", F.col("family").alias("other")))).alias("x"))
-        lower = lower.groupBy("x.id").agg(F.min("x.other").alias("other"))
+        lower = cut_lineage(lower.groupBy("x.id").agg(F.min("x.other").alias("other")))
+        further = lower.select(F.col("id").alias("other"), F.col("other").alias("further"))
+        lower = lower.join(further, "other", "left").select("id", F.least("other", "further").alias("other"))
         left = cut_lineage(left.join(gone, ["key", "id"], "left_anti").join(lower, "id", "left")
                            .select("key", "id", F.least("family", "other").alias("family")))
         several = left.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
