@@ -30,8 +30,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has as well; documents of which no word is left go."""
-    return _without(docs, passages.repeated_passages(docs).select("doc_id", "first", "after"))
+    """Cut what passages have in common with an earlier document; documents of which no word is left go."""
+    return _without(docs, passages.repeated_passages(docs).select("doc_id", F.inline("same")))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
