@@ -15,15 +15,15 @@ from ..functions.numbers import cast_text_number
 from ..operators.dedup import keep_first
 from . import vocab
 
-# Split on commas outside double quotes.
-_CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A cell up to its comma: plain text and quoted stretches, which may hold commas and line feeds.
+_CSV_CELL = r'((?:[^",]++|"[^"]*+")*+),'
 
 
 def csv_cells(line: Column) -> Column:
     """The fields of one CSV line, quotes removed and doubled quotes unescaped."""
-    raw = F.split(line, _CSV_SPLIT, -1)
-    return F.transform(raw, lambda c: F.when(c.rlike(r'^".*"$'),
-                                             F.regexp_replace(F.regexp_extract(c, r'^"(.*)"$', 1), '""', '"')).otherwise(c))
+    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_CELL), 1)
+    return F.transform(raw, lambda c: F.when(c.rlike(r'(?s)\A".*"\z'),
+                                             F.regexp_replace(F.regexp_extract(c, r'(?s)\A"(.*)"\z', 1), '""', '"')).otherwise(c))
 
 
 def header_map(header: Column, cells: Column) -> Column:

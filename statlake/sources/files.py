@@ -79,11 +79,16 @@ def read_json_documents(spark: SparkSession, path: str, id_col: str) -> DataFram
     return numbered.select(id_col, "file_name", "pulled_at", F.col("value").alias("doc"))
 
 
+# A CSV record up to its line feed; quoted cells may hold line feeds, and a quote left open ends with the file.
+_CSV_RECORD = r'((?:[^"\n]++|"[^"]*+(?:"|\z))*+)(?:\n|\z)'
+
+
 def read_scenario_csv_lines(spark: SparkSession, root: str, scenarios: Sequence[str]) -> DataFrame:
     """Lines of all CSV files below ``root`` that lie in a folder named after a scenario.
 
-    A file is named by its path below ``root``; its line 0 is the header.  The
-    result has the shape the position-summary reader takes.
+    A file is named by its path below ``root``; its line 0 is the header.  A line
+    feed inside quotes belongs to its cell.  The result has the shape the
+    position-summary reader takes.
     """
     if not _exists(spark, root):
         return spark.createDataFrame([], CSV_LINES)
@@ -92,7 +97,7 @@ def read_scenario_csv_lines(spark: SparkSession, root: str, scenarios: Sequence[
     path = F.try_url_decode(F.replace(F.regexp_replace("_metadata.file_path", "^[a-zA-Z0-9]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
     files = files.select(F.substring(path, len(base) + 2, 1 << 20).alias("file_name"), "value")
     files = files.withColumn("scenario", F.regexp_extract("file_name", "([^/]+)/[^/]+$", 1)).where(F.col("scenario").isin(*scenarios))
-    lines = F.split(F.regexp_replace("value", "\r\n", "\n"), "\n", -1)
+    lines = F.regexp_extract_all(F.regexp_replace("value", "\r\n", "\n"), F.lit(_CSV_RECORD), 1)
     rows = files.select("scenario", "file_name", F.posexplode(lines).alias("line_no", "line"))
     numbered = assign_dense_ids(rows, ["file_name", "line_no"], "line_id")
     return numbered.select("line_id", "scenario", "file_name", F.col("line_no").cast("int").alias("line_no"), "line")

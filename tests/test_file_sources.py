@@ -6,6 +6,8 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from statlake.plans import league as L
 from statlake.plans import players as P
 from statlake.plans import summary as S
@@ -55,6 +57,18 @@ def test_scenario_folders(spark):
     assert rows == {("preseason", "C"): 1.5, ("preseason", "SP"): None, ("ros", "1B"): None}
 
 
+def test_quoted_cells_may_hold_line_feeds_and_commas(spark):
+    root = tempfile.mkdtemp(prefix="raw-")
+    _write(f"{root}/ros/summary.csv", 'position,role,"no\ntes",total_budget\r\n'
+           'C,"HIT\nTER","a ""b"", c",2.5\r\n\r\n"1B",,"",3\nSP,PITCHER,,')
+    rows = {r["position"]: (r["role"], r["total_budget"]) for r in
+            S.build_position_summary(read_scenario_csv_lines(spark, root, ["ros"])).collect()}
+    assert rows == {"C": ("HIT\nTER", 2.5), "1B": (None, 3.0), "SP": ("PITCHER", None)}
+    line = spark.createDataFrame([('a,"b,""c""",,"\n",d',)], "line string")
+    cells = line.select(S.csv_cells(F.col("line"))).first()[0]
+    assert cells == ["a", 'b,"c"', "", "\n", "d"]
+
+
 def test_scan_table_reads_back_a_replica(spark, sf0001):
     from statlake.jobs import derby_url
     from statlake.plans import publish as W
