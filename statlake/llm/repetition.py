@@ -11,7 +11,6 @@ mismatches.  Such distances are seeds that are then extended word by word.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
