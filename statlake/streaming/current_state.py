@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.json import text_fields
 from ..operators.dedup import keep_first, keep_last
 from ..plans import league as L
 from ..plans import players as P
@@ -181,7 +182,6 @@ def stream_stat_upserts(spark: SparkSession, data_dir: str, state_root: str,
 def stat_upsert_rows(state: DataFrame, players: DataFrame) -> DataFrame:
     """The streamed stat rows of players in the players table, with their HR."""
     kept = state.join(players.select(F.col("id_espn").alias("player_id")), "player_id", "left_semi")
-    period = F.from_json("period_text", "map<string,string>")
-    hr = F.coalesce(F.try_element_at(period, F.lit("HR")),
-                    F.when(F.col("stat_table") == "pitching", F.try_element_at(period, F.lit("P_HR"))))
+    period = text_fields("period_text", ["HR", "P_HR"])
+    hr = F.coalesce(period["HR"], F.when(F.col("stat_table") == "pitching", period["P_HR"]))
     return kept.select(*STAT_KEY, "source_record_id", hr.try_cast("double").alias("hr"))

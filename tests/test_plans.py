@@ -39,3 +39,14 @@ def test_no_unpartitioned_window_over_table_data(tables):
 def test_leaders_limit_rows_before_the_shuffle(tables):
     plan = _plan(R.stat_leaders(tables.batting, tables.pitching))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_stat_columns_come_from_one_parse(spark, sf0001):
+    """Looking up each of the many columns in a map of the period took most of a load's time."""
+    from statlake.plans import players as P
+
+    feed = spark.read.parquet(f"{sf0001}/player_feed.parquet")
+    periods = P.period_rows(feed).select("player_id", "season_id", "stat_period", "record_id", "period_text")
+    for kind in ("batting", "pitching"):
+        plan = P._stat_table(periods.limit(0), kind, False)._jdf.queryExecution().analyzed().toString()
+        assert "element_at" not in plan.splitlines()[0] and "_p#" in plan.splitlines()[0]
