@@ -159,8 +159,8 @@ def stream_stat_upserts(spark: SparkSession, data_dir: str, state_root: str,
                         season_id: int = vocab.DEFAULT_SEASON) -> DataFrame:
     """Maintain both stat tables from the player feed stream, latest arrival winning.
 
-    Each batch's records are parsed, their period rows routed to batting or
-    pitching, and merged with the table: per key the row of the greatest
+    Each batch's records are parsed and stored, their period rows routed to
+    batting or pitching, and merged with the table: per key the row of the greatest
     record_id wins, so replaying a batch changes nothing and batch order does
     not matter.  Returns every kept row with its source record and HR.
     """
@@ -168,9 +168,13 @@ def stream_stat_upserts(spark: SparkSession, data_dir: str, state_root: str,
     stream = feed_stream(spark, data_dir, "player_feed")
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        rows = P.period_rows(batch, season_id).select(
+        # stored, as Spark would otherwise parse a record again for each condition on its parsed values
+        records = cut_lineage(P.parse_player_feed(batch).select(
+            "record_id", F.struct("player.id_espn").alias("player"), "player_type", "periods"))
+        rows = P.period_rows(records, season_id).select(
             F.when(F.col("player_type") == "batter", F.lit("batting")).otherwise(F.lit("pitching")).alias("stat_table"),
-            "player_id", "season_id", "stat_period", F.col("record_id").alias("source_record_id"), "period_text").persist()
+            "player_id", "season_id", "stat_period", F.col("record_id").alias("source_record_id"), "period_text")
+        rows = keep_last(rows, STAT_KEY, ["source_record_id"], keys_not_null=True).persist()
         table.merge(rows, lambda current: keep_last(
             current.unionByName(rows), STAT_KEY, ["source_record_id"], keys_not_null=True))
         rows.unpersist()

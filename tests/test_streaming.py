@@ -86,6 +86,19 @@ def test_stat_upserts_equal_batch_tables_and_replay_is_harmless(spark, sf001):
     assert sorted(tuple(r) for r in merged.collect()) == before
 
 
+def test_stat_rows_are_merged_without_parsing_again(spark, sf0001, tmp_path, monkeypatch):
+    plans = []
+    merge = ST.BucketedTable.merge
+
+    def noted(table, keys, combine):
+        plans.append(keys._jdf.queryExecution().executedPlan().toString())
+        merge(table, keys, combine)
+
+    monkeypatch.setattr(ST.BucketedTable, "merge", noted)
+    assert ST.stream_stat_upserts(spark, sf0001, str(tmp_path)).count() > 0
+    assert plans and not any("from_json" in plan for plan in plans)
+
+
 def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
     table = ST.BucketedTable(spark, str(tmp_path), "id bigint, n int", ["id"])
 
