@@ -12,6 +12,7 @@ import sequential_model as M
 from conftest import data_dirs
 from statlake.plans import publish as W
 from statlake.plans import vocab
+from statlake.plans.model import LoadTables
 
 DIRS = data_dirs()
 
@@ -155,3 +156,20 @@ def test_export_fails_on_a_number_that_does_not_fit(spark):
     assert [r[0] and float(r[0]) for r in export_frame(rows, TABLES[name]).collect()] == [1.5, None, None]
     with pytest.raises(Exception, match="does not fit"):
         export_frame(spark.createDataFrame([(1e18,)], f"`{column}` double"), TABLES[name]).collect()
+
+
+def test_same_rows_counts_repeated_rows_and_nulls(spark):
+    def rows(*values):
+        return spark.createDataFrame(list(values), "`a/b` int, c string")
+
+    left = rows((1, "x"), (1, "x"), (None, None))
+    assert W.same_rows(left, rows((None, None), (1, "x"), (1, "x")))
+    assert not W.same_rows(left, rows((1, "x"), (None, None), (None, None)))
+    assert not W.same_rows(left, rows((1, "x"), (None, None)))
+    assert not W.same_rows(rows(), left) and W.same_rows(rows(), rows())
+
+
+def test_stored_tables_are_built_once(spark, sf0001):
+    tables = LoadTables.from_dir(spark, sf0001).store().all()
+    plans = {name: df._jdf.queryExecution().executedPlan().toString() for name, df in tables.items()}
+    assert [name for name, plan in plans.items() if "ExistingRDD" not in plan or "Join" in plan or "Aggregate" in plan] == []
