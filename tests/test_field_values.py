@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from statlake.plans import players as P
 from statlake.plans import quality as Q
 from statlake.plans import reports as R
 from statlake.plans import vocab
@@ -34,3 +35,13 @@ def test_check_coverage(spark, sf001):
     present = {r["valuation_type"] for r in t.valuations.select("valuation_type").distinct().collect()}
     missing = {r["missing_value"] for r in Q.check_coverage(t.valuations, "valuation_type", vocab.SCENARIOS + ["Preseason"]).collect()}
     assert missing == {s for s in vocab.SCENARIOS + ["Preseason"] if s not in present}
+
+
+def test_projection_payloads_of_every_json_kind(spark):
+    """Records made up for the test: absent, null and empty payloads give no projection, scalars keep their JSON text."""
+    key, label = vocab.FANGRAPHS_PERIODS[0]
+    payloads = ["", f'"{key}": null', f'"{key}": {{}}', f'"{key}": 0', f'"{key}": 5', f'"{key}": "x"', f'"{key}": {{"HR": 1}}']
+    docs = [(i, "hitters", "f", None, f'{{"id_espn": {i}, "name": "n", "stats": {{"fangraphs": {{{p}}}}}}}') for i, p in enumerate(payloads)]
+    feed = spark.createDataFrame(docs, "record_id long, feed string, file_name string, pulled_at timestamp, doc string")
+    rows = P.projection_candidates(feed).select("record_id", "projection_period", "projections").collect()
+    assert sorted(tuple(r) for r in rows) == [(4, label, "5"), (5, label, '"x"'), (6, label, '{"HR":1}')]
